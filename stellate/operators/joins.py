@@ -1,0 +1,19 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
+
+    The count is taken on the (small, usually already written) side itself.
+    Beyond the bound the frame is returned unchanged, so the join falls back
+    to a shuffled sort-merge join, which adaptive execution may still turn
+    into a broadcast when run-time statistics allow.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
