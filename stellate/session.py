@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A fact table partitioned by day has a few thousand folders; listing them
+    # from the driver is faster than a distributed listing job per read.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
