@@ -180,17 +180,14 @@ def welcome_transactions(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
     return spark.read.schema(rows.schema).parquet(f"{target}/transactions_appended")
 
 
-def accounts_by_name(spark: SparkSession, root: str, pairs: DataFrame | None = None) -> DataFrame:
+def accounts_by_name(spark: SparkSession, root: str, pairs: DataFrame) -> DataFrame:
     """Accounts of holders matching many (first, last) name pairs at once.
 
-    Names match after lower-casing and removing trailing blanks on both sides.
-    ``pairs`` is a DataFrame of (first, last); by default every distinct name
-    pair of the holders table is looked up.  The pairs are joined like any
-    other table, so their number is not limited.
+    Names match after lower-casing and removing trailing blanks on both sides
+    (leading blanks count).  ``pairs`` is a DataFrame of (first, last); it is
+    joined like any other table, so the number of pairs is not limited.
     """
     holders = read_raw(spark, root, "holders")
-    if pairs is None:
-        pairs = holders.select(F.col("first_name").alias("first"), F.col("last_name").alias("last")).distinct()
     keyed_pairs = pairs.select("first", "last", norm_key("first").alias("_f"), norm_key("last").alias("_l"))
     keyed_holders = holders.select("client_id", norm_key("first_name").alias("_f"), norm_key("last_name").alias("_l"))
     accounts = read_raw(spark, root, "accounts").select(

@@ -9,6 +9,7 @@ written table back instead of recomputing it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,18 @@ from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints."""
+    """The shared folder the cluster names for checkpoints.
+
+    A local-mode session without one (a single machine, as in tests) gets a
+    fresh folder of its own; on a cluster the setting is required, because a
+    machine-local folder would not survive the loss of an executor.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stellate-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared output folder: set spark.checkpoint.dir or call "
