@@ -13,6 +13,7 @@ counts) are combined map-side before they are shuffled.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,16 +85,30 @@ def build_dimension(name: str, t: dict[str, DataFrame], target: str) -> DataFram
 
 def build_dimensions(spark: SparkSession, t: dict[str, DataFrame], target: str, start: str | None = None,
                      end: str | None = None, names=DIMENSIONS) -> dict[str, DataFrame]:
-    dims = {}
-    for name in names:
+    """Write the named dimensions under ``target``.
+
+    The dimensions do not depend on each other, so they are submitted as
+    concurrent Spark jobs; the scheduler interleaves their tasks on the same
+    executors instead of running the small jobs one after another.
+    """
+    if "dim_date" in names and (start is None or end is None):
+        lo, hi = activity_bounds(t)
+        start, end = start or lo, end or hi
+
+    def one(name: str) -> DataFrame:
         if name == "dim_date":
-            if start is None or end is None:
-                lo, hi = activity_bounds(t)
-                start, end = start or lo, end or hi
-            dims[name] = write_table(calendar(spark, start, end), f"{target}/dim_date")
-        else:
-            dims[name] = build_dimension(name, t, target)
-    return dims
+            return write_table(calendar(spark, start, end), f"{target}/dim_date")
+        return build_dimension(name, t, target)
+
+    return run_concurrently(one, names)
+
+
+def run_concurrently(fn, names) -> dict:
+    """``{name: fn(name)}`` with each call in its own thread (each submits its own Spark jobs)."""
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        results = list(pool.map(fn, names))
+    return dict(zip(names, results))
 
 
 def _enriched_posts(dims: dict[str, DataFrame], need_author: bool) -> DataFrame:
@@ -250,11 +265,9 @@ def load_star(spark: SparkSession, root: str, target: str, start: str | None = N
     """Write all nine tables under ``target``: dimensions first, then facts read from them."""
     t = _forum(spark, root)
     dims = build_dimensions(spark, t, target, start, end)
-    tables = dict(dims)
-    for name in FACTS:
-        builder, _ = FACT_BUILDERS[name]
-        tables[name] = write_table(builder(t, dims), f"{target}/{name}", partition_by=["date_key"])
-    return tables
+    facts = run_concurrently(
+        lambda name: write_table(FACT_BUILDERS[name][0](t, dims), f"{target}/{name}", partition_by=["date_key"]), FACTS)
+    return {**dims, **facts}
 
 
 def load_warehouse(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
