@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stellate.plans import forum, generate
+from stellate.plans import bank, forum, generate, warehouse
 from stellate.sources.tables import read_raw
 from stellate.streaming import jobs as streams
 
@@ -123,3 +123,33 @@ def test_approximate_distinct_counts_within_bound(spark, medium):
     assert len(exact) == len(est)
     within = sum(abs(est[r.d] - r.n) <= 0.05 * r.n for r in exact)
     assert within >= 0.95 * len(exact)
+
+
+def test_stream_fact_post_vote_restart_equals_batch(spark, small, tmp_path):
+    staged = str(tmp_path / "staged")
+    _split_votes(spark, small, staged, 3)
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    _deliver(staged, source, 1)
+    streams.stream_fact_post_vote(spark, small, out=out, source=source, max_files_per_trigger=1)
+    for i in (2, 3):
+        _deliver(staged, source, i)
+    got = streams.stream_fact_post_vote(spark, small, out=out, source=source, max_files_per_trigger=1)
+    batch = warehouse.fact_post_vote(spark, small, out=str(tmp_path / "b"))
+    cols = ["date_key", "user_key", "sub_key", "post_key", "flair_key", "vote_value", "vote_count"]
+    assert _rows(got, cols) == _rows(batch, cols)
+
+
+def test_stream_welcome_restart_gives_one_welcome_per_account(spark, small, tmp_path):
+    staged, source, out = str(tmp_path / "staged"), str(tmp_path / "source"), str(tmp_path / "out")
+    accounts = read_raw(spark, small, "accounts").withColumn("_part", F.ntile(2).over(Window.orderBy("account_id")))
+    for i in (1, 2):
+        accounts.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{staged}/part{i:02d}")
+    _deliver(staged, source, 1)
+    streams.stream_welcome_transactions(spark, small, out=out, source=source)
+    _deliver(staged, source, 2)
+    got = streams.stream_welcome_transactions(spark, small, out=out, source=source)
+    batch = bank.welcome_transactions(spark, small, out=str(tmp_path / "b"))
+    assert _rows(got, ["account_id", "currency_id", "amount"]) == _rows(batch, ["account_id", "currency_id", "amount"])
+    ids = [r.transaction_id for r in got.collect()]
+    existing = read_raw(spark, small, "transactions").agg(F.max("transaction_id")).first()[0]
+    assert len(ids) == len(set(ids)) and min(ids) > existing
