@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stellate.llm import quality_neighbours, toxicity
 from stellate.llm.columns import word_count
 from stellate.llm.decontamination import find_contaminated
+from stellate.llm.language_model import score_texts
 from stellate.llm.line_dedup import near_duplicate_lines
 from stellate.llm.mixing import mix_sources
 from stellate.llm.quality_neighbours import fit_neighbours, score_quality
@@ -73,3 +74,11 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the documents that repeats an earlier one up to one word, with the line it repeats."""
     return near_duplicate_lines(table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of every document under a model of nine tenths of them."""
+    tenth = F.crc32(F.col("doc_id").cast("string")) % 10
+    docs = table(spark, root, "documents")
+    scored = score_texts(docs, tenth != 0)
+    return scored.select("doc_id", (tenth == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

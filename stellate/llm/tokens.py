@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -81,6 +81,17 @@ def texts_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def words_of(column: pa.Array, lower: bool = True) -> Texts:
     """The words of a string column; A to Z are lower-cased for the hashes unless told otherwise."""
+    parts = [(at, _words_of(part, lower)) for at, part in slices(column)] or [(0, _words_of(column, lower))]
+    if len(parts) == 1:
+        return parts[0][1]
+    shift = np.concatenate([[0], np.cumsum([len(t.data) for _, t in parts])])
+    join = lambda arrays: np.concatenate(list(arrays))
+    return Texts(join(t.data for _, t in parts), np.append(join(t.bounds[:-1] + k for k, (_, t) in zip(shift, parts)), shift[-1]),
+                 join(t.start + k for k, (_, t) in zip(shift, parts)), join(t.end + k for k, (_, t) in zip(shift, parts)),
+                 join(t.row + at for at, t in parts), join(t.code for _, t in parts))
+
+
+def _words_of(column: pa.Array, lower: bool) -> Texts:
     data, bounds = texts_of(column)
     word = ~_SPACE[data]
     begins, ends = word.copy(), word.copy()
