@@ -14,6 +14,7 @@ from stellate.llm.mixing import mix_sources
 from stellate.llm.quality_neighbours import fit_neighbours, score_quality
 from stellate.llm.quality_rules import apply_quality_rules
 from stellate.llm.sharding import shard_documents
+from stellate.llm.similarity_join import similar_documents
 from stellate.llm.toxicity import fit_toxicity, sample_labelled, score_toxicity
 from stellate.sources.tables import table_path
 
@@ -82,3 +83,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     scored = score_texts(docs, tenth != 0)
     return scored.select("doc_id", (tenth == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_groups_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar_documents(table(spark, root, "documents"))
