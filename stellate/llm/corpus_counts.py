@@ -22,7 +22,7 @@ from stellate.sources.storage import output_dir, write_table
 
 #: Bytes of text in a block, and bytes of text whose n-grams are summed in one group.
 BLOCK_BYTES = 4 << 20
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 
 
 def pack(df: DataFrame, text: str) -> DataFrame:
