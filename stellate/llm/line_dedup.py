@@ -19,6 +19,8 @@ from stellate.sources.storage import output_dir, write_table
 
 #: Shorter lines are left alone: one word of a few is not a small change.
 LEAST_WORDS = 8
+#: Bits of the filter that keeps lines without a near copy from being moved.
+FILTER_BITS = 1 << 24
 
 
 def read_lines(df: DataFrame, text: str, doc_id: str) -> DataFrame:
@@ -26,12 +28,25 @@ def read_lines(df: DataFrame, text: str, doc_id: str) -> DataFrame:
     lines = df.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text_of(text), "\n")).alias("line_no", "line"))
     lines = lines.select(F.struct("doc_id", "line_no").alias("place"), words("line").alias("said")).withColumn("n", F.size("said"))
     lines = lines.where(F.col("n") >= LEAST_WORDS)
-    joined = lambda begin, length: F.array_join(F.slice("said", begin, length), " ")
+    part = lambda begin, length: F.slice("said", begin, length)
     halves = []
     for n in (F.col("n"), F.col("n") - 1):  # a line with one word more has these halves as well
         half = F.floor(n / 2).cast("int")
-        halves += [F.xxhash64(F.lit(0), n, joined(F.lit(1), half)), F.xxhash64(F.lit(1), n, joined(F.col("n") - (n - half) + 1, n - half))]
-    return lines.select("place", "n", F.xxhash64(F.array_join("said", " ")).alias("whole"), F.array(*halves).alias("halves"), "said")
+        halves += [F.xxhash64(F.lit(0), n, part(F.lit(1), half)), F.xxhash64(F.lit(1), n, part(F.col("n") - (n - half) + 1, n - half))]
+    return lines.select("place", "n", F.xxhash64("said").alias("whole"), F.array(*halves).alias("halves"), "said")
+
+
+def possibly_in(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``few``, so that a join after it moves less.
+
+    The keys are marked in bitmaps of ``FILTER_BITS`` bits altogether, 2 MB, which are broadcast.
+    """
+    spot = F.pmod(F.col(key), F.lit(FILTER_BITS))
+    marked = few.groupBy(F.bitmap_bucket_number(spot + 1).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot + 1)).alias("_bits"))
+    at = F.bitmap_bit_position(spot + 1).cast("int")
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(marked), F.bitmap_bucket_number(spot + 1) == F.col("_bucket"))
+    return found.where(F.getbit(byte, at % 8) == 1).drop("_bucket", "_bits")
 
 
 def near_duplicate_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -42,15 +57,16 @@ def near_duplicate_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_i
     rows of a document repeat its lines' results, and other columns don't matter.
     """
     spark = df.sparkSession
-    lines = read_lines(df, text, doc_id)
+    texts = read_lines(df, text, doc_id)
+    lines = write_table(texts.select("place", "whole", "halves"), output_dir(spark, "line_marks"))
     firsts = write_table(lines.groupBy("whole").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("halves").alias("halves")),
                          output_dir(spark, "line_firsts"))
     keys = firsts.select("whole", F.explode("halves").alias("half"))
     shared = keys.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b").select("half")
-    live = keys.join(shared, "half", "left_semi").select("whole").distinct()
+    live = write_table(keys.join(shared, "half", "left_semi").select("whole").distinct(), output_dir(spark, "line_candidates"))
 
     # Running sums of word hashes, from both ends, give the hash of a line without any one of its words.
-    one = lines.join(live, "whole", "left_semi").groupBy("whole").agg(F.min("place").alias("first"), F.first("said").alias("said"))
+    one = possibly_in(texts, live, "whole").join(live, "whole", "left_semi").groupBy("whole").agg(F.min("place").alias("first"), F.first("said").alias("said"))
     word = one.select("whole", "first", F.size("said").alias("n"), F.posexplode("said").alias("at", "word"))
     mask = F.lit((1 << 40) - 1)
     placed = lambda at, seed: F.xxhash64("word", at, F.lit(seed)).bitwiseAND(mask)
