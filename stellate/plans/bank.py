@@ -4,7 +4,7 @@ transactions, name lookups, transfer posting and branch totals.
 Large tables (accounts, transactions, holders, cards) are always joined with
 shuffles chosen by Catalyst and adaptive execution; only the currency and rate
 tables, whose size is fixed by the number of currencies and days, are
-broadcast, and only after their size is checked.
+joined as Spark sees fit by their size.
 """
 
 from __future__ import annotations
@@ -14,25 +14,22 @@ from pyspark.sql import functions as F
 
 from stellate.functions.columns import money, norm_key, upper_rtrim
 from stellate.operators.identity import assign_dense_keys
-from stellate.operators.joins import broadcast_if_small
 from stellate.operators.rates import clean_rates, converted, lookup_rates
 from stellate.plans.common import DEFAULT_NOW, ts_lit
 from stellate.sources.storage import output_dir, write_table
 from stellate.sources.tables import read_raw
 
 # Receiving IBAN of the welcome transaction that every new account gets.
-WELCOME_IBAN = "BG18REVLL122223233"
+WELCOME_IBAN = "BG00WELC00000000000001"
 # Amount of the welcome transaction, in the account's own currency.
 WELCOME_AMOUNT = "5.00"
 # Comparison form of the code of the home currency, in which statements are kept.
 HOME_CURRENCY = "bgn"
-# A currency table is a short code list; beyond this the join is shuffled instead.
-MAX_BROADCAST_CURRENCIES = 100_000
 
 
 def _currencies(spark: SparkSession, root: str) -> DataFrame:
     cur = read_raw(spark, root, "currencies").select("currency_id", "code")
-    return broadcast_if_small(cur, MAX_BROADCAST_CURRENCIES)
+    return cur
 
 
 def _rates(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +219,7 @@ def _with_sell(df: DataFrame, rates: DataFrame, currencies: DataFrame, currency:
         F.col("currency_id").alias("_hc"), F.lit(True).alias("_home")
     )
     looked = lookup_rates(df, rates, currency, F.col("_day"), prefix="_q")
-    looked = looked.join(F.broadcast(home), F.col(currency) == F.col("_hc"), "left")
+    looked = looked.join(home, F.col(currency) == F.col("_hc"), "left")
     sell = F.when(F.col("_home").isNotNull(), F.lit(1.0)).when(F.col("_qrate_found"), F.col("_qsell"))
     return looked.withColumn(out_col, sell).drop("_qbuy", "_qsell", "_qrate_found", "_hc", "_home")
 

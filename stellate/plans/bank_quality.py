@@ -50,7 +50,7 @@ def row_key(table: str):
 def _rate_quarantine(rates: DataFrame, currencies: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_rates(rates)
     known = currencies.select("currency_id").withColumn("_known", F.lit(True))
-    tagged = parsed.join(F.broadcast(known), "currency_id", "left").withColumn(
+    tagged = parsed.join(known, "currency_id", "left").withColumn(
         "reason",
         F.when(F.col("rate_date").isNull(), F.lit("malformed_date"))
         .when(F.col("_known").isNull(), F.lit("unknown_currency")),
@@ -74,13 +74,17 @@ def load_exchange_rates(spark: SparkSession, root: str, out: str | None = None)
     return write_table(clean, f"{target}/exchange_rates")
 
 
-def bank_violations(t: dict[str, DataFrame]) -> DataFrame:
-    """Every violation of the bank tables' declared keys, lengths and references."""
-    parts = [check_not_null(t["transactions"], "transactions", ["amount"], row_key("transactions"))]
-    for table, limits in BANK_LENGTHS.items():
-        parts.append(check_length(t[table], table, limits, row_key(table), ignore_trailing_blanks=True))
-    parts.append(check_unique(t["holders"], "holders", "national_id", row_key("holders")))
-    parts.append(check_unique(t["currencies"], "currencies", "code", row_key("currencies"), normalise=norm_key))
+def bank_violations(t: dict[str, DataFrame], tables: list[str] | None = None) -> DataFrame:
+    """Every violation of the bank tables' declared keys, lengths and references, or of ``tables`` only."""
+    asked = tables or BANK_TABLES
+    parts = [check_length(t[table], table, BANK_LENGTHS[table], row_key(table), ignore_trailing_blanks=True)
+             for table in asked if table in BANK_LENGTHS]
+    if "transactions" in asked:
+        parts.append(check_not_null(t["transactions"], "transactions", ["amount"], row_key("transactions")))
+    if "holders" in asked:
+        parts.append(check_unique(t["holders"], "holders", "national_id", row_key("holders")))
+    if "currencies" in asked:
+        parts.append(check_unique(t["currencies"], "currencies", "code", row_key("currencies"), normalise=norm_key))
     refs = [
         ("accounts", "client_id", "holders", "client_id"),
         ("accounts", "currency_id", "currencies", "currency_id"),
@@ -90,14 +94,12 @@ def bank_violations(t: dict[str, DataFrame]) -> DataFrame:
         ("exchange_rates", "currency_id", "currencies", "currency_id"),
     ]
     for child, col, parent, pcol in refs:
-        parts.append(check_foreign_key(t[child], t[parent], [col], [pcol], child, row_key(child), col))
-    rates = parse_rates(t["exchange_rates"])
-    parts.append(
-        rates.where(F.col("rate_date").isNull()).select(
+        if child in asked:
+            parts.append(check_foreign_key(t[child], t[parent], [col], [pcol], child, row_key(child), col))
+    if "exchange_rates" in asked:
+        parts.append(parse_rates(t["exchange_rates"]).where(F.col("rate_date").isNull()).select(
             F.lit("exchange_rates").alias("table_name"), F.lit("type").alias("rule"),
-            F.lit("exchange_date").alias("column_name"), row_key("exchange_rates").alias("row_key"),
-        )
-    )
+            F.lit("exchange_date").alias("column_name"), row_key("exchange_rates").alias("row_key")))
     return union_violations(parts)
 
 
@@ -109,21 +111,22 @@ def validate_bank_tables(spark: SparkSession, root: str) -> DataFrame:
 def load_bank_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Load the raw bank exports into typed tables, setting violating rows aside.
 
-    Violations are computed first; each table is then split into clean rows,
-    written as the loaded table, and quarantined rows, written with their
-    reasons.  References are checked against the raw parents.  Returns one
-    row per table with loaded and quarantined row counts.
+    Parents are loaded before children, and references are checked against
+    the loaded parents, so that no loaded row refers to one that was set
+    aside.  Of several quotes of a currency and day the greatest (sell, buy)
+    is loaded.  Rows with a violation are written to quarantine with their
+    reasons.  Returns one row per table with loaded and quarantined row counts.
     """
     target = output_dir(spark, "load_bank_tables", out)
     t = read_tables(spark, root, BANK_TABLES)
-    violations = write_table(bank_violations(t), f"{target}/_violations")
     summary = []
     for table in BANK_TABLES:
-        mine = violations.where(F.col("table_name") == table)
-        good, bad = quarantine(t[table], mine, row_key(table))
+        found = write_table(bank_violations(t, [table]), f"{target}/_violations/{table}")
+        good, bad = quarantine(t[table], found, row_key(table))
         if table == "exchange_rates":
-            good = good.withColumn("exchange_date", F.to_date("exchange_date", "dd.MM.yyyy"))
-        loaded = write_table(good, f"{target}/{table}")
+            good = latest_per_key(good.withColumn("exchange_date", F.to_date("exchange_date", "dd.MM.yyyy")),
+                                  ["currency_id", "exchange_date"], ["sell", "buy"])
+        loaded = t[table] = write_table(good, f"{target}/{table}")
         held = write_table(bad, f"{target}/quarantine/{table}")
         summary.append((table, loaded.count(), held.count()))
     return spark.createDataFrame(summary, "table_name string, loaded_rows bigint, quarantined_rows bigint")

@@ -86,7 +86,7 @@ SELECT card_id, still_valid, referenced, NOT (SELECT bool_or(still_valid OR refe
 
 WELCOME_TRANSACTIONS_SQL = f"""
 SELECT (SELECT max(transaction_id) FROM transactions) + row_number() OVER (ORDER BY a.account_id) AS transaction_id,
-       a.account_id, 'BG18REVLL122223233' AS receiver_iban, CAST(5.00 AS DECIMAL(19,4)) AS amount, a.currency_id,
+       a.account_id, 'BG00WELC00000000000001' AS receiver_iban, CAST(5.00 AS DECIMAL(19,4)) AS amount, a.currency_id,
        {NOW} AS created_on, CAST(1 AS SMALLINT) AS state
 FROM accounts a WHERE a.currency_id IN (SELECT currency_id FROM currencies)
 """

@@ -22,6 +22,8 @@ from stellate.plans.votes import (
     comment_requests,
     current_comment_votes,
     current_post_votes,
+    members_comment_votes,
+    members_post_votes,
     post_requests,
     rejected_requests,
     score_sums,
@@ -69,9 +71,11 @@ def refresh_post_scores(spark: SparkSession, root: str, out: str | None = None)
     """Each touched post's score becomes the sum of its current votes; others keep the stored score."""
     target = output_dir(spark, "refresh_post_scores", out)
     t = _t(spark, root, "votes", "members", "posts")
-    current = current_post_votes(t["votes"], t["members"], t["posts"])
-    posts = write_table(refreshed_post_scores(t["posts"], current), f"{target}/posts")
-    return posts.select("post_id", "score", "touched")
+    scored = refreshed_post_scores(t["posts"], members_post_votes(t["votes"], t["members"]))
+    scores = write_table(scored.select("post_id", "score", "touched"), f"{target}/_scores")
+    changed = scores.where("touched").select("post_id", "score")
+    write_table(update_from(t["posts"], changed, ["post_id"], {"score": "score"}), f"{target}/posts")
+    return scores
 
 
 def refreshed_comment_scores(comments: DataFrame, current: DataFrame) -> DataFrame:
@@ -88,7 +92,7 @@ def refresh_comment_scores(spark: SparkSession, root: str, out: str | None = Non
     """
     target = output_dir(spark, "refresh_comment_scores", out)
     t = _t(spark, root, "votes", "members", "comments")
-    current = current_comment_votes(t["votes"], t["members"], t["comments"])
+    current = members_comment_votes(t["votes"], t["members"])
     scores = write_table(refreshed_comment_scores(t["comments"], current), f"{target}/_scores")
     changed = scores.where("touched").select("post_id", "seq", "score")
     write_table(update_from(t["comments"], changed, ["post_id", "seq"], {"score": "score"}), f"{target}/comments")

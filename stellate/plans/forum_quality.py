@@ -46,14 +46,19 @@ def row_key(table: str):
     return F.concat_ws("|", *[F.col(c).cast("string") for c in ROW_KEY_COLUMNS[table]])
 
 
-def forum_violations(t: dict[str, DataFrame]) -> DataFrame:
-    parts = []
-    for table, limits in FORUM_LENGTHS.items():
-        parts.append(check_length(t[table], table, limits, row_key(table)))
-    parts.append(check_unique(t["members"], "members", "username", row_key("members"), normalise=norm_key))
-    parts.append(check_unique(t["communities"], "communities", "name", row_key("communities"), normalise=norm_key))
-    parts.append(check_primary_key(t["comments"], "comments", ["post_id", "seq"], row_key("comments")))
-    parts.append(check_predicate(t["votes"], "votes", "value", F.col("value").isin(1, -1), row_key("votes")))
+def forum_violations(t: dict[str, DataFrame], tables: list[str] | None = None) -> DataFrame:
+    """Every violation of the forum tables' declared keys, lengths, values and references, or of ``tables`` only."""
+    asked = tables or FORUM_TABLES
+    parts = [check_length(t[table], table, FORUM_LENGTHS[table], row_key(table)) for table in asked if table in FORUM_LENGTHS]
+    for table, column in (("members", "username"), ("communities", "name")):
+        if table in asked:
+            parts.append(check_unique(t[table], table, column, row_key(table), normalise=norm_key))
+    if "comments" in asked:
+        parts.append(check_primary_key(t["comments"], "comments", ["post_id", "seq"], row_key("comments")))
+    if "votes" in asked:
+        parts.append(check_predicate(t["votes"], "votes", "value", F.col("value").isin(1, -1), row_key("votes")))
+        parts.append(check_foreign_key(t["votes"], comment_keys(t["comments"]), ["post_id", "seq"], ["post_id", "seq"],
+                                       "votes", row_key("votes")))
     refs = [
         ("posts", ["member_id"], "members", ["member_id"]),
         ("posts", ["community_id"], "communities", ["community_id"]),
@@ -65,9 +70,8 @@ def forum_violations(t: dict[str, DataFrame]) -> DataFrame:
         ("votes", ["post_id"], "posts", ["post_id"]),
     ]
     for child, cols, parent, pcols in refs:
-        parts.append(check_foreign_key(t[child], t[parent], cols, pcols, child, row_key(child)))
-    parts.append(check_foreign_key(t["votes"], comment_keys(t["comments"]), ["post_id", "seq"], ["post_id", "seq"],
-                                   "votes", row_key("votes")))
+        if child in asked:
+            parts.append(check_foreign_key(t[child], t[parent], cols, pcols, child, row_key(child)))
     return union_violations(parts)
 
 
@@ -81,13 +85,14 @@ def load_forum_tables(spark: SparkSession, root: str, out: str | None = None) ->
 
     Repeated deliveries collapse first: votes to one row per vote_id, comments
     to the latest version of each key (earlier versions are kept aside as
-    superseded).  Rows with a length, uniqueness, value or reference violation
-    are written to quarantine with their reasons; the rest form the loaded
-    tables.  Returns one row per table with loaded and quarantined counts.
+    superseded).  The rows that are left are checked, parents before children
+    and references against the loaded parents, so that no loaded row refers to
+    one that was set aside.  Rows with a violation are written to quarantine
+    with their reasons.  Returns one row per table with loaded and quarantined
+    counts.
     """
     target = output_dir(spark, "load_forum_tables", out)
     t = read_tables(spark, root, FORUM_TABLES)
-    violations = write_table(forum_violations(t), f"{target}/_violations")
     latest = deduplicated_comments(t["comments"])
     superseded = t["comments"].distinct().exceptAll(latest)
     write_table(superseded, f"{target}/quarantine/comments_superseded")
@@ -96,9 +101,9 @@ def load_forum_tables(spark: SparkSession, root: str, out: str | None = None) ->
     staged["votes"] = t["votes"].dropDuplicates(["vote_id"])
     summary = []
     for table in FORUM_TABLES:
-        mine = violations.where((F.col("table_name") == table) & (F.col("rule") != "primary_key"))
-        good, bad = quarantine(staged[table], mine, row_key(table))
-        loaded = write_table(good, f"{target}/{table}").count()
+        found = write_table(forum_violations(staged, [table]), f"{target}/_violations/{table}")
+        good, bad = quarantine(staged[table], found, row_key(table))
+        staged[table] = write_table(good, f"{target}/{table}")
         held = write_table(bad, f"{target}/quarantine/{table}").count()
-        summary.append((table, loaded, held))
+        summary.append((table, staged[table].count(), held))
     return spark.createDataFrame(summary, "table_name string, loaded_rows bigint, quarantined_rows bigint")

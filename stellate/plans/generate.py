@@ -44,7 +44,7 @@ def communities_frame(spark: SparkSession, n: int = 8, now: str = DEFAULT_NOW) -
     i = F.col("id")
     return spark.range(1, n + 1).select(
         i.alias("community_id"), concat_text(F.lit("sub"), i).alias("name"),
-        concat_text(F.lit("Subreddit #"), i).alias("description"), (i % 8 == 0).alias("is_private"),
+        concat_text(F.lit("Community number "), i).alias("description"), (i % 8 == 0).alias("is_private"),
         F.lit(0).alias("subscribers_count"), ts_lit(now).alias("created_at"),
     )
 
@@ -126,8 +126,13 @@ def _permuted_index(k: int, n_items: int, seed: int, spark: SparkSession) -> Dat
     """(rn, idx): rn = 1..k and distinct pseudo-random idx in [0, n_items), computed without overflow."""
     a, b = _permutation(n_items, seed)
     dec = "decimal(38,0)"
-    idx = (F.col("id").cast(dec) * F.lit(a).cast(dec) + F.lit(b).cast(dec)) % F.lit(n_items).cast(dec)
-    return spark.range(0, k).select((F.col("id") + 1).alias("rn"), idx.cast("long").alias("idx"))
+    idx = (F.col("id").cast(dec) * F.lit(str(a)).cast(dec) + F.lit(str(b)).cast(dec)) % F.lit(str(n_items)).cast(dec)
+    return spark.range(0, k).select((F.col("id") + 1).alias("rn"), idx.alias("idx"))
+
+
+def _split_index(width: int) -> list:
+    """The 1-based row and column (ur, pr) of cell ``idx`` in a grid ``width`` wide, exact at any size."""
+    return [F.expr(f"CAST(idx div {max(width, 1)} + 1 AS BIGINT)").alias("ur"), (F.col("idx") % max(width, 1) + 1).cast("long").alias("pr")]
 
 
 def post_votes_frame(spark: SparkSession, members: DataFrame, posts: DataFrame, n: int, seed: int, now: str,
@@ -138,7 +143,7 @@ def post_votes_frame(spark: SparkSession, members: DataFrame, posts: DataFrame,
     u, p = users.count(), ps.count()
     total = u * p
     rows = _permuted_index(min(n, total), total, seed, spark)
-    rows = rows.select("rn", (F.floor(F.col("idx") / max(p, 1)) + 1).alias("ur"), (F.col("idx") % max(p, 1) + 1).alias("pr"))
+    rows = rows.select("rn", *_split_index(p))
     rows = rows.join(users, "ur", "inner").join(ps, "pr", "inner")
     return rows.select(
         F.col("member_id").alias("user_id"), "post_id", "rn",
@@ -155,11 +160,8 @@ def comment_votes_frame(spark: SparkSession, members: DataFrame, posts: DataFram
     u, p = users.count(), ps.count()
     total = u * p * 2
     rows = _permuted_index(min(n, total), total, seed, spark)
-    width = max(2 * p, 1)
-    rows = rows.select(
-        "rn", (F.floor(F.col("idx") / width) + 1).alias("ur"),
-        (F.floor((F.col("idx") % width) / 2) + 1).alias("pr"), ((F.col("idx") % 2) + 1).cast("int").alias("seq"),
-    )
+    rows = rows.select("rn", *_split_index(2 * p)).select(
+        "rn", "ur", F.expr("(pr - 1) div 2 + 1").alias("pr"), ((F.col("pr") - 1) % 2 + 1).cast("int").alias("seq"))
     rows = rows.join(users, "ur", "inner").join(ps, "pr", "inner")
     return rows.select(
         F.col("member_id").alias("user_id"), "post_id", "seq", "rn",

@@ -38,24 +38,34 @@ def comment_keys(comments: DataFrame) -> DataFrame:
     return comments.select("post_id", "seq").distinct()
 
 
-def current_post_votes(votes: DataFrame, members: DataFrame, posts: DataFrame) -> DataFrame:
-    """(member_id, post_id, value, voted_at, vote_id): the winning valid request per member and post."""
+def members_post_votes(votes: DataFrame, members: DataFrame) -> DataFrame:
+    """The winning valid request per member and post, whether or not the post exists.
+
+    Sums over posts start from here and meet the posts afterwards: a join on the post before the sum would gather all
+    votes of a hot post in one task.
+    """
     latest = latest_per_key(post_requests(votes).where(valid_value()), POST_KEY, ORDER, ["value"])
-    return (
-        latest.join(members.select("member_id"), "member_id", "left_semi")
-        .join(posts.select("post_id"), "post_id", "left_semi")
-        .select("member_id", "post_id", "value", "voted_at", "vote_id")
-    )
+    return latest.join(members.select("member_id"), "member_id", "left_semi").select(
+        "member_id", "post_id", "value", "voted_at", "vote_id")
 
 
-def current_comment_votes(votes: DataFrame, members: DataFrame, comments: DataFrame) -> DataFrame:
-    """(member_id, post_id, seq, value, voted_at, vote_id): the winning valid request per member and comment."""
+def current_post_votes(votes: DataFrame, members: DataFrame, posts: DataFrame) -> DataFrame:
+    """(member_id, post_id, value, voted_at, vote_id): the winning valid request per member and existing post."""
+    return members_post_votes(votes, members).join(posts.select("post_id"), "post_id", "left_semi").select(
+        "member_id", "post_id", "value", "voted_at", "vote_id")
+
+
+def members_comment_votes(votes: DataFrame, members: DataFrame) -> DataFrame:
+    """The winning valid request per member and comment, whether or not the comment exists; see above."""
     latest = latest_per_key(comment_requests(votes).where(valid_value()), COMMENT_KEY, ORDER, ["value"])
-    return (
-        latest.join(members.select("member_id"), "member_id", "left_semi")
-        .join(comment_keys(comments), ["post_id", "seq"], "left_semi")
-        .select("member_id", "post_id", "seq", "value", "voted_at", "vote_id")
-    )
+    return latest.join(members.select("member_id"), "member_id", "left_semi").select(
+        "member_id", "post_id", "seq", "value", "voted_at", "vote_id")
+
+
+def current_comment_votes(votes: DataFrame, members: DataFrame, comments: DataFrame) -> DataFrame:
+    """(member_id, post_id, seq, value, voted_at, vote_id): the winning valid request per member and existing comment."""
+    return members_comment_votes(votes, members).join(comment_keys(comments), ["post_id", "seq"], "left_semi").select(
+        "member_id", "post_id", "seq", "value", "voted_at", "vote_id")
 
 
 def rejected_requests(requests: DataFrame, members: DataFrame, targets: DataFrame, target_cols: list[str]) -> DataFrame:

@@ -40,6 +40,8 @@ def activity_bounds(t: dict[str, DataFrame]) -> tuple[str, str]:
         .unionByName(t["votes"].select(F.year("voted_at").alias("y")))
         .agg(F.min("y"), F.max("y")).first()
     )
+    if years[0] is None:  # a forum without activity has an empty calendar
+        return "1970-01-02", "1970-01-01"
     return f"{years[0]:04d}-01-01", f"{years[1]:04d}-12-31"
 
 

@@ -44,7 +44,7 @@ def output_dir(spark: SparkSession, job: str, out: str | None = None) -> str:
     return f"{shared_root(spark)}/stellate/{job}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, spread: int = 1) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the table read back.
 
     ``mode("overwrite")`` only ever replaces a path that the caller owns for
@@ -52,16 +52,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     written rows instead of recomputing the plan.
     """
     if partition_by:
-        # Hash the rows on the partition columns (plus a salt of ``spread``
-        # values) so each folder is written by ``spread`` tasks instead of
-        # every task writing a small file into every folder.  At scale, set
-        # ``spread`` to about a folder's size over the target file size so a
-        # busy day is written by several tasks in parallel.
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        keys = [F.col(c) for c in partition_by]
-        if spread > 1:
-            keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
-        df = df.repartition(parts, *keys)
+        # Rows of a folder come together, and Spark splits large folders over tasks and merges small ones by size.
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
