@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 from stellate.operators.latest import latest_per_key
 
 
-def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
-    """Remove rows where ``predicate`` is true; an unknown result keeps the row."""
-    return df.where(~F.coalesce(predicate, F.lit(False)))
+def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column], flag: str | None = None) -> DataFrame:
+    """``UPDATE df SET col = value WHERE predicate``; an unknown result keeps the row as it is.
+
+    ``flag`` (if given) names a boolean column telling which rows were updated.
+    """
+    hit = F.coalesce(predicate, F.lit(False))
+    cols = [F.when(hit, assignments[f.name]).otherwise(F.col(f.name)).cast(f.dataType).alias(f.name) if f.name in assignments else F.col(f.name)
+            for f in df.schema]
+    return df.select(*cols, *([hit.alias(flag)] if flag else []))
 
 
 def delete_keys(df: DataFrame, doomed: DataFrame, cols: list[str], doomed_cols: list[str] | None = None) -> DataFrame:
@@ -25,12 +31,6 @@ def delete_keys(df: DataFrame, doomed: DataFrame, cols: list[str], doomed_cols:
     return df.join(keys, cols, "left_anti")
 
 
-def rows_matching(df: DataFrame, keys: DataFrame, cols: list[str], key_cols: list[str] | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``cols`` appear in ``keys`` (a semi join)."""
-    k = keys.select(*[F.col(d).alias(c) for d, c in zip(key_cols or cols, cols)])
-    return df.join(k, cols, "left_semi")
-
-
 def set_null_where(df: DataFrame, column: str, doomed: DataFrame, doomed_col: str, flag: str | None = None) -> DataFrame:
     """Clear ``column`` where its value is a doomed parent key (ON DELETE SET NULL)."""
     keys = doomed.select(F.col(doomed_col).alias("_dk")).distinct().withColumn("_doomed", F.lit(True))

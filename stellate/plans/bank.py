@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.functions.columns import money, norm_key, upper_rtrim
-from stellate.operators.identity import assign_dense_keys
-from stellate.operators.rates import clean_rates, converted, lookup_rates
+from stellate.functions.columns import code_points, money, norm_key, upper_rtrim
+from stellate.operators.changes import update_where
+from stellate.operators.inserts import append_numbered, check_requests
+from stellate.operators.rates import clean_rates, convert_by_code, converted, lookup_rates, rates_by_code
 from stellate.plans.common import DEFAULT_NOW, ts_lit
 from stellate.sources.storage import output_dir, write_table
 from stellate.sources.tables import read_raw
@@ -25,11 +26,12 @@ WELCOME_IBAN = "BG00WELC00000000000001"
 WELCOME_AMOUNT = "5.00"
 # Comparison form of the code of the home currency, in which statements are kept.
 HOME_CURRENCY = "bgn"
+# Most characters of a receiver's IBAN, trailing blanks aside.
+IBAN_LIMIT = 34
 
 
 def _currencies(spark: SparkSession, root: str) -> DataFrame:
-    cur = read_raw(spark, root, "currencies").select("currency_id", "code")
-    return cur
+    return read_raw(spark, root, "currencies").select("currency_id", "code")
 
 
 def _rates(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +160,8 @@ def welcome_transactions(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
     Every accounts row counts as newly inserted.  Accounts with an unknown
     currency are reported and get nothing; balances are untouched.  New
     transaction ids continue after the greatest existing one, numbered in
-    account order, and the rows are appended to the transactions table folder.
+    account order, and the rows are appended to the transactions table folder;
+    an account that has its welcome there already gets no second one.
     """
     target = output_dir(spark, "welcome_transactions", out)
     accounts = read_raw(spark, root, "accounts").select("account_id", "currency_id")
@@ -166,15 +169,57 @@ def welcome_transactions(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
     write_table(accounts.join(known, "currency_id", "left_anti").select("account_id", "currency_id"),
                 f"{target}/rejected_accounts")
     accepted = accounts.join(known, "currency_id", "left_semi")
-    last_id = read_raw(spark, root, "transactions").agg(F.max("transaction_id")).first()[0] or 0
-    numbered = assign_dense_keys(accepted, ["account_id"], "transaction_id", f"{target}/_staging", start=last_id + 1)
-    rows = numbered.select(
-        "transaction_id", "account_id", F.lit(welcome_iban).alias("receiver_iban"),
-        F.lit(WELCOME_AMOUNT).cast("decimal(19,4)").alias("amount"), "currency_id",
-        ts_lit(now).alias("created_on"), F.lit(1).cast("smallint").alias("state"),
-    )
-    rows.write.mode("append").parquet(f"{target}/transactions_appended")
-    return spark.read.schema(rows.schema).parquet(f"{target}/transactions_appended")
+    columns = {
+        "receiver_iban": F.lit(welcome_iban), "amount": F.lit(WELCOME_AMOUNT).cast("decimal(19,4)"), "currency_id": F.col("currency_id"),
+        "created_on": ts_lit(now), "state": F.lit(1).cast("smallint"),
+    }
+    return append_numbered(accepted, "account_id", "transaction_id", read_raw(spark, root, "transactions"), columns,
+                           f"{target}/transactions_appended", f"{target}/_staging")
+
+
+def insert_transactions(spark: SparkSession, root: str, requests: DataFrame, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """Insert ``requests`` (request_id, account_id, receiver_iban, amount, currency_id) into the transactions.
+
+    An amount must be given, the IBAN fit its column, and the account and currency exist; a request that breaks a rule
+    is reported with the first one and harms no other.  Returns one row per request: its new id, time and state, or
+    the ``violation``.  A rerun with the same ``out`` inserts nothing twice.
+    """
+    target = output_dir(spark, "insert_transactions", out)
+    rules = {"not_null": F.col("amount").isNull(), "length": code_points(F.rtrim("receiver_iban")) > IBAN_LIMIT}
+    checked = check_requests(requests, rules, [("account_id", read_raw(spark, root, "accounts")), ("currency_id", read_raw(spark, root, "currencies"))],
+                             f"{target}/_checked")
+    refused = write_table(checked.where(F.col("violation").isNotNull()), f"{target}/refused")
+    columns = {"account_id": F.col("account_id"), "receiver_iban": F.col("receiver_iban"), "amount": F.col("amount"),
+               "currency_id": F.col("currency_id"), "created_on": ts_lit(now), "state": F.lit(1).cast("smallint")}
+    rows = append_numbered(checked.where(F.col("violation").isNull()), "request_id", "transaction_id", read_raw(spark, root, "transactions"),
+                           columns, f"{target}/transactions_appended", f"{target}/_staging")
+    return rows.select("request_id", "transaction_id", "created_on", "state", F.lit(None).cast("string").alias("violation")).unionByName(
+        refused.select("request_id", "violation"), allowMissingColumns=True)
+
+
+def deactivate_expired_cards(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """Active cards whose validity ended before the day of ``now`` become inactive; the cards table is written."""
+    target = output_dir(spark, "deactivate_expired_cards", out)
+    midnight = F.to_date(ts_lit(now)).cast("timestamp_ntz")
+    expired = (F.col("state") == 1) & (F.col("validation_date") < midnight)
+    cards = update_where(read_raw(spark, root, "cards"), expired, {"state": F.lit(0)}, flag="changed")
+    write_table(cards.drop("changed"), f"{target}/cards")
+    return cards.select("card_id", "state", "changed")
+
+
+def holder_balances(spark: SparkSession, root: str, day: str = "2025-06-02", side: str = "sell", on_missing: str = "zero") -> DataFrame:
+    """Each holder's accounts and their total in BGN on ``day``; ``missing`` counts the accounts without a rate.
+
+    Such an account counts as 0, makes the total NULL, or stops the job, as ``on_missing`` says.
+    """
+    currencies = _currencies(spark, root)
+    accounts = read_raw(spark, root, "accounts").select("client_id", "currency_id", "balance").join(currencies, "currency_id", "left")
+    valued = convert_by_code(accounts, "balance", "code", F.lit(day).cast("date"), rates_by_code(_rates(spark, root), currencies),
+                             HOME_CURRENCY, side, on_missing)
+    totals = valued.groupBy("client_id").agg(F.count(F.lit(1)).alias("accounts"), F.count_if("rate_missing").alias("missing"), F.sum("converted").alias("_sum"))
+    counted = read_raw(spark, root, "holders").select("client_id").join(totals, "client_id", "left").fillna(0, ["accounts", "missing"])
+    unknown = F.lit(on_missing == "null") & (F.col("missing") > 0)
+    return counted.select("client_id", "accounts", "missing", F.when(~unknown, F.coalesce("_sum", F.lit(0))).cast("decimal(29,4)").alias("total_bgn"))
 
 
 def accounts_by_name(spark: SparkSession, root: str, pairs: DataFrame) -> DataFrame:

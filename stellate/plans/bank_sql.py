@@ -161,3 +161,21 @@ SELECT DISTINCT * FROM (
 """
 
 STREAM_STATEMENT_BGN_SQL = ACCOUNT_STATEMENT_BGN_SQL
+
+DEACTIVATE_EXPIRED_CARDS_SQL = """
+SELECT card_id, CASE WHEN changed THEN 0 ELSE state END AS state, changed
+FROM (SELECT *, coalesce(state = 1 AND validation_date < TIMESTAMP '2025-06-01', false) AS changed FROM cards)
+"""
+
+HOLDER_BALANCES_SQL = """
+WITH quotes AS (
+  SELECT lower(rtrim(code)) AS code, arg_max(r.sell, (r.sell, r.buy)) AS rate
+  FROM exchange_rates r JOIN currencies USING (currency_id) WHERE exchange_date = '02.06.2025' GROUP BY ALL
+), valued AS (
+  SELECT client_id, coalesce(lower(rtrim(c.code)) = 'bgn', false) AS home, q.rate, balance
+  FROM accounts a LEFT JOIN currencies c USING (currency_id) LEFT JOIN quotes q ON q.code = lower(rtrim(c.code))
+)
+SELECT h.client_id, count(v.home) AS accounts, count(*) FILTER (WHERE NOT v.home AND v.rate IS NULL) AS missing,
+       coalesce(sum(CASE WHEN v.home THEN balance ELSE round(CAST(balance AS DOUBLE) * v.rate, 4)::DECIMAL(19,4) END), 0) AS total_bgn
+FROM holders h LEFT JOIN valued v USING (client_id) GROUP BY h.client_id
+"""

@@ -12,7 +12,3 @@ DEFAULT_NOW = "2025-06-01 12:00:00"
 def ts_lit(value: str) -> Column:
     """A timestamp without time zone from ``yyyy-MM-dd HH:mm:ss`` text."""
     return F.lit(value).cast("timestamp_ntz")
-
-
-def date_lit(value: str) -> Column:
-    return F.lit(value).cast("date")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.operators.changes import delete_keys, rows_matching, set_null_where, update_from, upsert
-from stellate.operators.identity import assign_dense_keys
+from stellate.operators.changes import delete_keys, set_null_where, update_from, upsert
+from stellate.operators.inserts import append_numbered
 from stellate.operators.latest import latest_per_key
 from stellate.plans.common import DEFAULT_NOW, ts_lit
 from stellate.plans.votes import (
@@ -125,22 +125,19 @@ def add_posts(spark: SparkSession, requests: DataFrame, members: DataFrame, comm
     reported.  Accepted requests get new post ids after the greatest existing
     one, in request order, the title cut to 255 characters, type 'text', no
     flair, score 0 and ``now`` as creation time; they are appended to the posts
-    table folder.
+    table folder, once however often the job runs.
     """
     known = requests.join(members.select("member_id"), "member_id", "left_semi").join(
         communities.select("community_id"), "community_id", "left_semi"
     )
     write_table(requests.join(known.select("request_id"), "request_id", "left_anti"), f"{target}/rejected")
-    last_id = posts.agg(F.max("post_id")).first()[0] or 0
-    numbered = assign_dense_keys(known, ["request_id"], "post_id", f"{target}/_staging", start=last_id + 1)
-    rows = numbered.select(
-        "request_id", "post_id", "member_id", "community_id", F.lit(None).cast("long").alias("flair_id"),
-        F.substring("title", 1, TITLE_LIMIT).alias("title"), "content", F.lit("text").alias("type"),
-        ts_lit(now).alias("created_at"), F.lit(0).alias("score"),
-    )
-    rows = write_table(rows, f"{target}/accepted")
-    rows.drop("request_id").write.mode("append").parquet(f"{target}/posts_appended")
-    return rows
+    columns = {
+        "member_id": F.col("member_id"), "community_id": F.col("community_id"), "flair_id": F.lit(None).cast("long"),
+        "title": F.substring("title", 1, TITLE_LIMIT), "content": F.col("content"), "type": F.lit("text"),
+        "created_at": ts_lit(now), "score": F.lit(0),
+    }
+    rows = append_numbered(known, "request_id", "post_id", posts, columns, f"{target}/posts_appended", f"{target}/_staging")
+    return rows.select("request_id", "post_id", *columns)
 
 
 def purge_old_posts(spark: SparkSession, root: str, cutoff: str = "2024-04-01 00:00:00", out: str | None = None) -> DataFrame:
@@ -204,24 +201,23 @@ def purge_members(spark: SparkSession, root: str, out: str | None = None) -> Dat
     t = _t(spark, root, "members", "posts", "comments", "votes")
     report = restrict_report(t["members"], t["posts"], t["comments"])
     doomed = write_table(report.where(~F.col("blocked")).select("member_id"), f"{target}/_doomed")
-    members = write_table(delete_keys(t["members"], doomed, ["member_id"]), f"{target}/members")
-    votes = write_table(delete_keys(t["votes"], doomed, ["member_id"]), f"{target}/votes")
-    before = current_post_votes(t["votes"], t["members"], t["posts"])
-    affected = rows_matching(before, doomed, ["member_id"]).select("post_id").distinct()
-    after_posts = current_post_votes(votes, members, t["posts"])
-    after_comments = current_comment_votes(votes, members, t["comments"])
-    before_comments = current_comment_votes(t["votes"], t["members"], t["comments"])
-    affected_comments = rows_matching(before_comments, doomed, ["member_id"]).select("post_id", "seq").distinct()
-    sums = score_sums(after_posts.join(affected, "post_id", "left_semi"), ["post_id"])
-    scores = affected.join(sums, "post_id", "left").select(
-        "post_id", F.coalesce(F.col("_sum"), F.lit(0)).cast("int").alias("score")
-    )
-    scores = write_table(scores, f"{target}/_post_scores")
+    write_table(delete_keys(t["members"], doomed, ["member_id"]), f"{target}/members")
+    write_table(delete_keys(t["votes"], doomed, ["member_id"]), f"{target}/votes")
+
+    def scores_without(current: DataFrame, keys: list[str]) -> DataFrame:
+        """Sums over the votes of other members, for the targets on which a purged member had a vote.
+
+        A purge removes only its members' own votes and leaves every other current vote current.
+        """
+        marked = current.join(doomed.withColumn("_gone", F.lit(True)), "member_id", "left")
+        return marked.groupBy(*keys).agg(
+            F.coalesce(F.sum(F.when(F.col("_gone").isNull(), F.col("value"))), F.lit(0)).cast("int").alias("score"),
+            F.count("_gone").alias("_n")).where("_n > 0").drop("_n")
+
+    scores = scores_without(members_post_votes(t["votes"], t["members"]), ["post_id"])
+    scores = write_table(scores.join(t["posts"].select("post_id"), "post_id", "left_semi"), f"{target}/_post_scores")
     write_table(update_from(t["posts"], scores, ["post_id"], {"score": "score"}), f"{target}/posts")
-    csums = score_sums(after_comments.join(affected_comments, ["post_id", "seq"], "left_semi"), ["post_id", "seq"])
-    cscores = affected_comments.join(csums, ["post_id", "seq"], "left").select(
-        "post_id", "seq", F.coalesce(F.col("_sum"), F.lit(0)).cast("int").alias("score")
-    )
+    cscores = scores_without(members_comment_votes(t["votes"], t["members"]), ["post_id", "seq"])
     write_table(update_from(t["comments"], cscores, ["post_id", "seq"], {"score": "score"}), f"{target}/comments")
     return scores
 
@@ -281,8 +277,7 @@ def refresh_scores_incremental(spark: SparkSession, root: str, cutoff: str = "20
     """Recompute scores only for posts touched by the batch received at or after ``cutoff``.
 
     The current votes before the batch are stored first; the batch is merged
-    into them, and only votes of touched posts are summed.  Only touched posts
-    change in the written posts table.
+    into them, and only touched posts change in the written posts table.
     """
     target = output_dir(spark, "refresh_scores_incremental", out)
     t = _t(spark, root, "votes", "members", "posts")
@@ -292,8 +287,9 @@ def refresh_scores_incremental(spark: SparkSession, root: str, cutoff: str = "20
     batch_valid = valid_requests(late, t["members"], t["posts"], ["post_id"])
     touched = write_table(batch_valid.select("post_id").distinct(), f"{target}/_touched")
     batch_current = current_post_votes(late, t["members"], t["posts"])
-    merged = upsert(stored.join(touched, "post_id", "left_semi"), batch_current, POST_KEY, ORDER)
-    scores = write_table(score_sums(merged, ["post_id"]).withColumnRenamed("_sum", "score"), f"{target}/scores")
+    # All posts are summed before the touched ones are picked: the other way round, one task would get all votes of a post.
+    sums = score_sums(upsert(stored, batch_current, POST_KEY, ORDER), ["post_id"]).withColumnRenamed("_sum", "score")
+    scores = write_table(sums.join(touched, "post_id", "left_semi"), f"{target}/scores")
     write_table(update_from(t["posts"], scores, ["post_id"], {"score": "score"}), f"{target}/posts")
     return scores
 
@@ -305,19 +301,19 @@ def post_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     instead of a full outer join of two aggregates.
     """
     t = _t(spark, root, "votes", "members", "posts", "comments")
-    comments = deduplicated_comments(t["comments"]).select(
+    comments = t["comments"].groupBy("post_id", "seq").agg(F.max("created_at").alias("created_at")).select(
         "post_id", F.to_date("created_at").alias("activity_date"), F.lit(1).alias("_c"), F.lit(0).alias("_v"),
         F.lit(0).alias("_val"),
     )
-    votes = current_post_votes(t["votes"], t["members"], t["posts"]).select(
+    votes = members_post_votes(t["votes"], t["members"]).select(
         "post_id", F.to_date("voted_at").alias("activity_date"), F.lit(0).alias("_c"), F.lit(1).alias("_v"),
         F.col("value").cast("int").alias("_val"),
     )
-    events = comments.unionByName(votes).join(t["posts"].select("post_id"), "post_id", "left_semi")
-    return events.groupBy("post_id", "activity_date").agg(
+    per_day = comments.unionByName(votes).groupBy("post_id", "activity_date").agg(
         F.sum("_c").cast("long").alias("comments"), F.sum("_v").cast("long").alias("votes"),
         F.sum("_val").cast("long").alias("net_votes"),
     )
+    return per_day.join(t["posts"].select("post_id"), "post_id", "left_semi")
 
 
 def approx_daily_active_members(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

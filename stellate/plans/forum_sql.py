@@ -184,3 +184,45 @@ VALIDATE_FORUM_TABLES_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join([
     "SELECT 'votes', 'foreign_key', 'post_id|seq', CAST(v.vote_id AS VARCHAR) FROM votes v WHERE v.seq IS NOT NULL "
     "AND NOT EXISTS (SELECT 1 FROM comments c WHERE c.post_id = v.post_id AND c.seq = v.seq)",
 ]) + "\n)"
+
+
+REFRESH_SUBSCRIBER_COUNTS_SQL = """
+WITH n AS (SELECT community_id, count(DISTINCT member_id) AS n FROM subscriptions SEMI JOIN members USING (member_id) GROUP BY ALL)
+SELECT community_id, coalesce(n, 0) AS subscribers_count, subscribers_count IS DISTINCT FROM coalesce(n, 0) AS changed
+FROM communities LEFT JOIN n USING (community_id)
+"""
+
+MEMBER_FEED_SQL = """
+SELECT member_id, row_number() OVER (PARTITION BY member_id ORDER BY created_at DESC, post_id DESC) AS rank,
+       post_id, community_id, title, created_at
+FROM (SELECT DISTINCT member_id, community_id FROM subscriptions SEMI JOIN members USING (member_id))
+JOIN (SELECT post_id, community_id, title, created_at FROM posts) USING (community_id)
+QUALIFY rank <= 10
+"""
+
+# Every day's score is summed anew from the votes that stood at its end.
+POST_SCORE_HISTORY_SQL = """
+WITH req AS (
+  SELECT DISTINCT vote_id, member_id, post_id, value, voted_at, CAST(voted_at AS DATE) AS day FROM votes
+  SEMI JOIN members USING (member_id) SEMI JOIN posts USING (post_id) WHERE seq IS NULL AND value IN (1, -1)
+), standing AS (
+  SELECT d.post_id, d.day, r.member_id, arg_max(r.value, (r.voted_at, r.vote_id)) AS value
+  FROM (SELECT DISTINCT post_id, day FROM req) d JOIN req r ON r.post_id = d.post_id AND r.day <= d.day GROUP BY ALL
+), daily AS (SELECT post_id, day AS score_date, sum(value) AS score FROM standing GROUP BY ALL)
+SELECT *, score - lag(score, 1, 0) OVER (PARTITION BY post_id ORDER BY score_date) AS change FROM daily
+"""
+
+PURGE_COMMUNITIES_SQL = """
+WITH asked AS (
+  SELECT DISTINCT community_id FROM removals SEMI JOIN communities USING (community_id) WHERE flair_id IS NULL
+), counted AS (
+  SELECT community_id, (SELECT count(*) FROM flairs f WHERE f.community_id = a.community_id
+                        AND f.flair_id NOT IN (SELECT flair_id FROM removals WHERE flair_id IS NOT NULL)) AS blocking_flairs FROM asked a
+), gone AS (SELECT DISTINCT post_id, community_id FROM posts)
+SELECT community_id, blocking_flairs, blocking_flairs = 0 AS deleted,
+  CASE WHEN deleted THEN (SELECT count(*) FROM subscriptions s WHERE s.community_id = c.community_id) ELSE 0 END AS deleted_subscriptions,
+  CASE WHEN deleted THEN (SELECT count(*) FROM posts p WHERE p.community_id = c.community_id) ELSE 0 END AS deleted_posts,
+  CASE WHEN deleted THEN (SELECT count(*) FROM comments JOIN gone g USING (post_id) WHERE g.community_id = c.community_id) ELSE 0 END AS deleted_comments,
+  CASE WHEN deleted THEN (SELECT count(*) FROM votes JOIN gone g USING (post_id) WHERE g.community_id = c.community_id) ELSE 0 END AS deleted_votes
+FROM counted c
+"""

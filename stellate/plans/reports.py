@@ -1,28 +1,46 @@
-"""Report tables over the star schema: votes by day, score by community, top posts, activity by member."""
+"""Report tables over the star schema: votes by day, score by community, top posts, activity by member.
+
+Each report reads a loaded star if given its folder (``star``).  Otherwise it takes its facts from the raw tables with
+the natural ids as keys, since a sum needs no surrogate keys and so no dimension has to be written first.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stellate.functions.columns import date_key
 from stellate.plans.forum import deduplicated_comments
 from stellate.plans.votes import current_comment_votes, current_post_votes
-from stellate.plans.warehouse import FACT_BUILDERS, build_dimensions
-from stellate.sources.storage import output_dir
+from stellate.plans.warehouse import FACT_BUILDERS
 from stellate.sources.tables import FORUM_TABLES, read_tables
 
 
-def _facts(spark: SparkSession, root: str, name: str, out: str | None):
-    target = output_dir(spark, f"report_{name}", out)
+def natural_dimensions(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimensions with the natural ids as their keys."""
+    comments = t["comments"].groupBy("post_id", "seq").agg(F.max("created_at").alias("created_at"))
+    return {
+        "dim_user": t["members"].select("member_id", F.col("member_id").alias("user_key")),
+        "dim_sub": t["communities"].select("community_id", F.col("community_id").alias("sub_key")),
+        "dim_flair": t["flairs"].select("flair_id", F.col("flair_id").alias("flair_key")),
+        "dim_post": t["posts"].select("post_id", F.col("post_id").alias("post_key"), "title", "member_id", "community_id", "flair_id",
+                                      date_key("created_at").alias("created_date_key")),
+        "dim_comment": comments.select("post_id", "seq", date_key("created_at").alias("created_date_key")),
+    }
+
+
+def _facts(spark: SparkSession, root: str, name: str, star: str | None) -> tuple[dict[str, DataFrame], DataFrame]:
+    if star:
+        dims = {d: spark.read.parquet(f"{star}/{d}") for d in FACT_BUILDERS[name][1]}
+        return dims, spark.read.parquet(f"{star}/{name}")
     t = read_tables(spark, root, FORUM_TABLES)
-    builder, needed = FACT_BUILDERS[name]
-    dims = build_dimensions(spark, t, f"{target}/dims", names=needed)
-    return t, dims, builder(t, dims)
+    dims = natural_dimensions(t)
+    return dims, FACT_BUILDERS[name][0](t, dims)
 
 
-def report_votes_by_day(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def report_votes_by_day(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
     """Post votes per date key: count, up, down and net."""
-    _, _, fact = _facts(spark, root, "fact_post_vote", out)
+    _, fact = _facts(spark, root, "fact_post_vote", star)
     return fact.groupBy("date_key").agg(
         F.count(F.lit(1)).alias("votes"),
         F.count(F.when(F.col("vote_value") == 1, 1)).alias("upvotes"),
@@ -31,39 +49,39 @@ def report_votes_by_day(spark: SparkSession, root: str, out: str | None = None)
     )
 
 
-def report_score_by_community(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Post count, total and mean refreshed score per community, with a grand-total row (NULL community)."""
-    _, dims, fact = _facts(spark, root, "fact_post_daily", out)
-    rows = fact.join(dims["dim_sub"].select("sub_key", "community_id"), "sub_key", "inner")
-    return rows.rollup("community_id").agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.sum("post_score").cast("long").alias("total_score"),
-        F.avg(F.col("post_score").cast("double")).alias("avg_score"),
-    )
+def report_score_by_community(spark: SparkSession, root: str, star: str | None = None) -> DataFrame:
+    """Post count, total and mean refreshed score per community, with a grand-total row (NULL community), also over no posts."""
+    dims, fact = _facts(spark, root, "fact_post_daily", star)
+    scored = F.count("post_score").alias("_scored")
+    per_key = fact.groupBy("sub_key").agg(F.count(F.lit(1)).alias("posts"), F.sum("post_score").cast("long").alias("total_score"), scored)
+    rows = per_key.join(dims["dim_sub"].select("sub_key", "community_id"), "sub_key")
+    total = rows.agg(F.lit(None).cast("long").alias("community_id"), F.coalesce(F.sum("posts"), F.lit(0)).alias("posts"),
+                     F.sum("total_score").alias("total_score"), F.sum("_scored").alias("_scored"))
+    mean = F.when(F.col("_scored") > 0, F.col("total_score") / F.col("_scored")).alias("avg_score")
+    return rows.select(*total.columns).unionByName(total).select("community_id", "posts", "total_score", mean)
 
 
-def report_top_posts(spark: SparkSession, root: str, k: int = 10, out: str | None = None) -> DataFrame:
+def report_top_posts(spark: SparkSession, root: str, k: int = 10, star: str | None = None) -> DataFrame:
     """The ``k`` highest refreshed scores (ties by post id), ranked 1..k.
 
-    ``orderBy(...).limit(k)`` is planned as a per-task top-k merged once, so
-    only k rows per task are ever shuffled.
+    ``orderBy(...).limit(k)`` is planned as a per-task top-k merged once, and only these k rows meet the titles.  Post
+    keys have the order of the post ids.
     """
-    _, dims, fact = _facts(spark, root, "fact_post_daily", out)
-    rows = fact.where(F.col("post_score").isNotNull()).join(
-        dims["dim_post"].select("post_key", "post_id", "community_id", "title"), "post_key", "inner")
-    top = rows.orderBy(F.col("post_score").desc(), F.col("post_id").asc()).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("post_score").desc(), F.col("post_id").asc())))
-    return ranked.select(F.col("rank").cast("int"), "post_id", "community_id", "title", "post_score")
+    dims, fact = _facts(spark, root, "fact_post_daily", star)
+    best = [F.col("post_score").desc(), F.col("post_key").asc()]
+    top = fact.where(F.col("post_score").isNotNull()).select("post_key", "post_score").orderBy(*best).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*best)).cast("int"))
+    return ranked.join(dims["dim_post"], "post_key").select("rank", "post_id", "community_id", "title", "post_score")
 
 
-def report_activity_by_member(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Per member: posts (fact_post_daily rows as author), counted comments, current post and comment votes.
+def report_activity_by_member(spark: SparkSession, root: str) -> DataFrame:
+    """Per member: posts in known communities, counted comments, current post and comment votes.
 
     The four activities are unioned as tagged events and counted in one
     aggregation before the single join to the members.
     """
-    t, dims, fact = _facts(spark, root, "fact_post_daily", out)
-    authors = fact.join(dims["dim_user"].select("user_key", "member_id"), "user_key", "inner").select("member_id")
+    t = read_tables(spark, root, FORUM_TABLES)
+    authors = t["posts"].join(t["communities"].select("community_id"), "community_id", "left_semi").select("member_id")
     comments = deduplicated_comments(t["comments"]).select("member_id")
     pv = current_post_votes(t["votes"], t["members"], t["posts"]).select("member_id")
     cv = current_comment_votes(t["votes"], t["members"], t["comments"]).select("member_id")

@@ -33,6 +33,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                         ("score", I), ("depth", I)),
     "votes": _schema(("vote_id", L), ("member_id", L), ("post_id", L), ("seq", I), ("value", SH),
                      ("voted_at", TS), ("received_at", TS)),
+    "subscriptions": _schema(("member_id", L), ("community_id", L), ("since", TS)),
+    "removals": _schema(("removal_id", L), ("community_id", L), ("flair_id", L), ("requested_at", TS)),
     # bank
     "currencies": _schema(("currency_id", L), ("code", S), ("name", S), ("cbdc", B)),
     "exchange_rates": _schema(("currency_id", L), ("exchange_date", S), ("buy", D), ("sell", D)),

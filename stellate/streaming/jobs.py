@@ -4,8 +4,7 @@ The vote jobs keep the current vote per key as state: each micro-batch
 validates its requests against the static tables, picks the latest request
 per key inside the batch, merges it into the newest committed version of the
 current-vote table (the greater (voted_at, vote_id) wins, whatever the
-arrival order) and recomputes scores or fact rows only for the keys the batch
-touched.  Versions are written under the batch id (see
+arrival order) and renews the scores of the keys the batch touched.  Versions are written under the batch id (see
 :mod:`stellate.streaming.versions`), so a replayed batch is harmless.
 """
 
@@ -31,7 +30,7 @@ from stellate.plans.votes import (
     score_sums,
     valid_value,
 )
-from stellate.plans.warehouse import FACT_BUILDERS, build_dimensions, fact_post_vote_rows
+from stellate.plans.warehouse import FACT_BUILDERS, build_dimensions
 from stellate.sources.storage import output_dir, write_table
 from stellate.sources.tables import RAW_SCHEMAS, read_raw, read_tables
 from stellate.streaming.versions import batch_folders, read_latest, write_version
@@ -72,7 +71,7 @@ def _score_stream(spark, root, out, job, source, max_files, keys, current_fn, st
         current = batch_current if prev is None else upsert(prev, batch_current, keys, ORDER)
         current = write_version(current, state, batch_id)
         touched = batch_current.select(*target_cols).distinct()
-        fresh = score_sums(current.join(touched, target_cols, "left_semi"), target_cols).withColumnRenamed("_sum", "score")
+        fresh = score_sums(current, target_cols).withColumnRenamed("_sum", "score").join(touched, target_cols, "left_semi")
         old = read_latest(spark, scores_path, fresh.schema, batch_id)
         scores = fresh if old is None else old.join(touched, target_cols, "left_anti").unionByName(fresh)
         write_version(scores, scores_path, batch_id)
@@ -105,35 +104,44 @@ def stream_comment_scores(spark: SparkSession, root: str, out: str | None = None
 
 # ---------------------------------------------------------------- facts
 
-def stream_fact_post_vote(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """fact_post_vote kept current from the vote-request stream against static, written dimensions.
+def _fact_stream(spark, root, out, fact, source, max_files, keys, current_fn):
+    """Merge the arriving votes into the current ones by key, then bring the fact table up to date with them.
 
-    Each micro-batch replaces the fact rows of the (voter, post) keys it
-    touched; a re-vote can move a row to another day.
+    Surrogate keys are attached once a run, from dimensions built at its start, so that a member who joined between
+    two runs shifts no keys of facts written before.
     """
-    target = output_dir(spark, "stream_fact_post_vote", out)
+    target = output_dir(spark, f"stream_{fact}", out)
     t = read_tables(spark, root, ["members", "communities", "flairs", "posts", "comments", "votes"])
-    dims = build_dimensions(spark, t, f"{target}/dims", names=FACT_BUILDERS["fact_post_vote"][1])
-    state, fact_path = f"{target}/current_votes", f"{target}/fact_post_vote"
+    rows, needed = FACT_BUILDERS[fact]
+    dims = build_dimensions(spark, t, f"{target}/dims", names=needed)
+    state = f"{target}/current_votes"
+    current_schema = current_fn(t["votes"], t).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch_current = current_post_votes(post_requests(batch), t["members"], t["posts"])
-        prev = read_latest(spark, state, batch_current.schema, batch_id)
-        current = batch_current if prev is None else upsert(prev, batch_current, POST_KEY, ORDER)
-        current = write_version(current, state, batch_id)
-        changed = current.join(batch_current.select(*POST_KEY), POST_KEY, "left_semi")
-        fresh = fact_post_vote_rows({"votes": changed.withColumn("seq", F.lit(None).cast("int"))}, dims)
-        changed_keys = fresh.select("user_key", "post_key")
-        old = read_latest(spark, fact_path, fresh.schema, batch_id)
-        facts = fresh if old is None else old.join(changed_keys, ["user_key", "post_key"], "left_anti").unionByName(fresh)
-        write_version(facts, fact_path, batch_id)
-
-    run_batches(read_stream(spark, root, "votes", source, max_files_per_trigger), process, f"{target}/_checkpoint")
-    schema = ("date_key int, user_key bigint, sub_key bigint, post_key bigint, flair_key bigint, "
-              "vote_value smallint, vote_count int")
-    result = read_latest(spark, fact_path, schema)
-    return result if result is not None else spark.createDataFrame([], schema)
+        arrived = current_fn(batch, t)
+        stored = read_latest(spark, state, current_schema, batch_id)
+        write_version(arrived if stored is None else upsert(stored, arrived, keys, ORDER), state, batch_id)
+
+    run_batches(read_stream(spark, root, "votes", source, max_files), process, f"{target}/_checkpoint")
+    current = read_latest(spark, state, current_schema)
+    current = spark.createDataFrame([], current_schema) if current is None else current
+    if "seq" not in keys:
+        current = current.withColumn("seq", F.lit(None).cast("int"))
+    return write_table(rows({"votes": current}, dims), f"{target}/{fact}")
+
+
+def stream_fact_post_vote(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """fact_post_vote kept current from the vote-request stream; a re-vote replaces the row and can move it to another day."""
+    return _fact_stream(spark, root, out, "fact_post_vote", source, max_files_per_trigger, POST_KEY,
+                        lambda b, t: current_post_votes(post_requests(b), t["members"], t["posts"]))
+
+
+def stream_comment_fact_vote(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """fact_comment_vote kept current from the vote-request stream, as :func:`stream_fact_post_vote` does for posts."""
+    return _fact_stream(spark, root, out, "fact_comment_vote", source, max_files_per_trigger, COMMENT_KEY,
+                        lambda b, t: current_comment_votes(comment_requests(b), t["members"], t["comments"]))
 
 
 # ---------------------------------------------------------------- request ingestion

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("members", "communities", "flairs", "posts", "comments", "votes", "currencies", "exchange_rates",
+TABLES = ("members", "communities", "flairs", "posts", "comments", "votes", "subscriptions", "removals", "currencies", "exchange_rates",
           "holders", "cards", "accounts", "transactions", "nation")
 
 

@@ -10,8 +10,9 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from stellate.plans import bank, forum
+from stellate.plans import bank, forum, reports
 from tests.helpers import write_export
 
 D = Decimal
@@ -118,3 +119,36 @@ def test_refresh_scores_touched_only(spark, vote_root, tmp_path):
     assert rows == {10: (0, True), 11: (None, False)}
     comments = {(r.post_id, r.seq): (r.score, r.touched) for r in forum.refresh_comment_scores(spark, vote_root, out=str(tmp_path / "c")).collect()}
     assert comments == {(10, 1): (1, True)}
+
+
+def test_transaction_inserts_name_the_first_broken_rule_and_are_not_repeated(spark, bank_root, tmp_path):
+    rows = [(1, 1, "XX01", D("9.0000"), 1), (2, 1, "Y" * 35, D("9.0000"), 1), (3, 1, "Y" * 35, None, 1), (4, 8, "XX01", D("9.0000"), 1),
+            (5, 2, "Y" * 34 + "  ", D("1.0000"), 3)]
+    requests = spark.createDataFrame(rows, "request_id long, account_id long, receiver_iban string, amount decimal(19,4), currency_id long")
+    want = {1: (7, None), 2: (None, "length"), 3: (None, "not_null"), 4: (None, "foreign_key"), 5: (8, None)}
+    for _ in range(2):
+        got = bank.insert_transactions(spark, bank_root, requests, out=str(tmp_path)).collect()
+        assert {r.request_id: (r.transaction_id, r.violation) for r in got} == want
+        assert spark.read.parquet(f"{tmp_path}/transactions_appended").count() == 2
+    late = bank.insert_transactions(spark, bank_root, requests.limit(1).withColumn("request_id", F.lit(6).cast("long")), out=str(tmp_path))
+    assert late.first().transaction_id == 9
+
+
+def test_balances_without_a_rate_count_as_asked(spark, tmp_path):
+    root = write_export(spark, str(tmp_path), {
+        "currencies": [(1, "BGN", "lev", False), (2, "EUR", "euro", False), (3, "eur ", "digital euro", True)],
+        "exchange_rates": [(2, "02.06.2025", 0.5, 1.5), (3, "02.06.2025", 0.25, 2.0)],
+        "holders": [(i, i, "a", "b", "n", 1) for i in (1, 2, 3)],
+        "accounts": [(1, "A", D("10"), 1, 1, 1, 2, 1, 1), (2, "B", D("5"), 1, 1, 1, 1, 1, 0), (3, "C", D("7"), 1, 2, 1, 9, 1, 1)],
+    })
+    total = lambda **how: {r.client_id: (r.accounts, r.missing, r.total_bgn) for r in bank.holder_balances(spark, root, **how).collect()}
+    assert total() == {1: (2, 0, D("25.0000")), 2: (1, 1, D("0.0000")), 3: (0, 0, D("0.0000"))}
+    assert total(side="buy", on_missing="null") == {1: (2, 0, D("7.5000")), 2: (1, 1, None), 3: (0, 0, D("0.0000"))}
+    with pytest.raises(Exception, match="no rate for currency"):
+        total(on_missing="error")
+
+
+def test_community_report_has_a_total_over_no_posts(spark, tmp_path):
+    tables = {name: [] for name in ("members", "communities", "flairs", "posts", "comments", "votes")}
+    rows = reports.report_score_by_community(spark, write_export(spark, str(tmp_path), tables)).collect()
+    assert [tuple(r) for r in rows] == [(None, 0, None, None)]

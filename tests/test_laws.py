@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stellate.plans import bank, forum, generate, warehouse
+from stellate.plans import bank, communities, forum, generate, reports, warehouse
 from stellate.sources.tables import read_raw
 from stellate.streaming import jobs as streams
 
@@ -153,3 +153,36 @@ def test_stream_welcome_restart_gives_one_welcome_per_account(spark, small, tmp_
     ids = [r.transaction_id for r in got.collect()]
     existing = read_raw(spark, small, "transactions").agg(F.max("transaction_id")).first()[0]
     assert len(ids) == len(set(ids)) and min(ids) > existing
+
+
+def test_purged_communities_leave_nothing_behind(spark, medium, tmp_path):
+    report = communities.purge_communities(spark, medium, out=str(tmp_path))
+    gone = report.where("deleted").select("community_id")
+    assert gone.count() > 0 and report.where("not deleted").count() > 0
+    kept = {n: spark.read.parquet(f"{tmp_path}/{n}") for n in ("communities", "flairs", "subscriptions", "posts", "comments", "votes")}
+    for name in ("communities", "flairs", "subscriptions", "posts"):
+        assert kept[name].join(gone, "community_id", "left_semi").count() == 0
+    removed = read_raw(spark, medium, "posts").join(gone, "community_id", "left_semi").select("post_id")
+    for name in ("comments", "votes"):
+        assert kept[name].join(removed, "post_id", "left_semi").count() == 0
+        assert kept[name].count() + report.agg(F.sum(f"deleted_{name}")).first()[0] == read_raw(spark, medium, name).count()
+    cleared = read_raw(spark, medium, "removals").where("flair_id is not null").select("flair_id")
+    assert kept["posts"].join(cleared, "flair_id", "left_semi").count() == 0
+
+
+def test_reports_agree_over_a_loaded_star(spark, small, tmp_path):
+    warehouse.load_warehouse(spark, small, out=str(tmp_path))
+    for report in (reports.report_votes_by_day, reports.report_score_by_community, reports.report_top_posts):
+        raw, star = report(spark, small), report(spark, small, star=str(tmp_path))
+        assert raw.count() > 0
+        assert raw.exceptAll(star).count() == star.exceptAll(raw).count() == 0, report.__name__
+
+
+def test_new_posts_are_appended_once(spark, small, tmp_path):
+    t = {n: read_raw(spark, small, n) for n in ("members", "communities", "posts")}
+    requests = t["posts"].selectExpr("post_id AS request_id", "member_id", "community_id", "title", "content")
+    add = lambda batch: forum.add_posts(spark, batch, t["members"], t["communities"], t["posts"], str(tmp_path)).count()
+    half = requests.where("request_id % 2 = 0")
+    first = add(half)
+    assert add(half) == first
+    assert add(requests) == spark.read.parquet(f"{tmp_path}/posts_appended").select("post_id").distinct().count() > first

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stellate.plans import bank, bank_quality, forum, forum_quality, generate, reports, warehouse
+from stellate.plans import bank, bank_quality, communities, forum, forum_quality, generate, reports, warehouse
 from stellate.plans.bank_sql import ACCOUNTS_BY_NAME_SQL
 from stellate.plans.forum_sql import ADD_POST_SQL
 from stellate.plans.sql import reference_sql
@@ -13,7 +13,7 @@ from stellate.streaming import jobs as streams
 from tests.oracle import assert_same, duck
 
 JOBS = {}
-for module in (bank, bank_quality, forum, forum_quality, generate, reports, warehouse, streams):
+for module in (bank, bank_quality, communities, forum, forum_quality, generate, reports, warehouse, streams):
     for name in reference_sql():
         if hasattr(module, name) and callable(getattr(module, name)):
             JOBS[name] = getattr(module, name)
