@@ -11,7 +11,7 @@ neither half with another line are set aside first, and variants are made of the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellate.llm.columns import text_of, words
@@ -21,19 +21,33 @@ from stellate.sources.storage import output_dir, write_table
 LEAST_WORDS = 8
 #: Bits of the filter that keeps lines without a near copy from being moved.
 FILTER_BITS = 1 << 24
+#: More lines than any text has.
+LINES = 1 << 31
 
 
 def read_lines(df: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """(place, n, whole, halves, said) of every line with enough words; ``place`` is (doc_id, line_no)."""
+    """(place, n, whole, h0 to h3, said) of every line with enough words.
+
+    ``place`` is one number, ordered by document id and then line, because Spark takes the least of numbers in a hash
+    table but has to sort all rows to take the least of structs.
+    """
     lines = df.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text_of(text), "\n")).alias("line_no", "line"))
-    lines = lines.select(F.struct("doc_id", "line_no").alias("place"), words("line").alias("said")).withColumn("n", F.size("said"))
-    lines = lines.where(F.col("n") >= LEAST_WORDS)
+    place = F.col("doc_id").cast("decimal(20,0)") * F.lit(LINES).cast("decimal(11,0)") + F.col("line_no")
+    # Words come out of an explode of their own, or Spark would split each line once to filter and once more to hash.
+    lines = lines.where(F.length("line") >= 2 * LEAST_WORDS - 1).select(place.cast("decimal(38,0)").alias("place"), F.explode(F.array(words("line"))).alias("said"))
+    lines = lines.withColumn("n", F.size("said")).where(F.col("n") >= LEAST_WORDS)
     part = lambda begin, length: F.slice("said", begin, length)
     halves = []
     for n in (F.col("n"), F.col("n") - 1):  # a line with one word more has these halves as well
         half = F.floor(n / 2).cast("int")
         halves += [F.xxhash64(F.lit(0), n, part(F.lit(1), half)), F.xxhash64(F.lit(1), n, part(F.col("n") - (n - half) + 1, n - half))]
-    return lines.select("place", "n", F.xxhash64("said").alias("whole"), F.array(*halves).alias("halves"), "said")
+    return lines.select("place", "n", F.xxhash64("said").alias("whole"), *[h.alias(f"h{i}") for i, h in enumerate(halves)], "said")
+
+
+def line_at(place: str) -> tuple[Column, Column]:
+    """The document id and the line number of a ``place``."""
+    line = F.pmod(F.col(place), F.lit(LINES).cast("decimal(38,0)"))
+    return ((F.col(place) - line) / F.lit(LINES)).cast("long"), line.cast("int")
 
 
 def possibly_in(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
@@ -54,19 +68,21 @@ def near_duplicate_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_i
 
     Earlier means a smaller document id, then a smaller line number.  ``edits`` is 0 for an equal line (spacing aside)
     and 1 for a near one.  Null and empty texts have no lines, lines under eight words are never reported, repeated
-    rows of a document repeat its lines' results, and other columns don't matter.
+    rows of a document count once, and other columns don't matter.  Document ids are whole numbers.
     """
     spark = df.sparkSession
     texts = read_lines(df, text, doc_id)
-    lines = write_table(texts.select("place", "whole", "halves"), output_dir(spark, "line_marks"))
-    firsts = write_table(lines.groupBy("whole").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("halves").alias("halves")),
+    halves = [f"h{i}" for i in range(4)]
+    lines = write_table(texts.select("place", "whole", *halves), output_dir(spark, "line_marks"))
+    firsts = write_table(lines.groupBy("whole").agg(F.min("place").alias("first"), F.max("place").alias("last"), *[F.first(h).alias(h) for h in halves]),
                          output_dir(spark, "line_firsts"))
-    keys = firsts.select("whole", F.explode("halves").alias("half"))
+    keys = firsts.select("whole", "first", F.explode(F.array(*halves)).alias("half"))
     shared = keys.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b").select("half")
-    live = write_table(keys.join(shared, "half", "left_semi").select("whole").distinct(), output_dir(spark, "line_candidates"))
+    live = write_table(keys.join(shared, "half", "left_semi").select("whole", F.col("first").alias("place")).distinct(), output_dir(spark, "line_candidates"))
 
     # Running sums of word hashes, from both ends, give the hash of a line without any one of its words.
-    one = possibly_in(texts, live, "whole").join(live, "whole", "left_semi").groupBy("whole").agg(F.min("place").alias("first"), F.first("said").alias("said"))
+    # An inner join: Spark would move a semi join ahead of the bitmaps, and with it the text of every line.
+    one = possibly_in(texts, live, "whole").join(live, ["whole", "place"]).dropDuplicates(["whole"]).withColumnRenamed("place", "first")
     word = one.select("whole", "first", F.size("said").alias("n"), F.posexplode("said").alias("at", "word"))
     mask = F.lit((1 << 40) - 1)
     placed = lambda at, seed: F.xxhash64("word", at, F.lit(seed)).bitwiseAND(mask)
@@ -81,14 +97,16 @@ def near_duplicate_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_i
     variants = write_table(less.unionByName(full), output_dir(spark, "line_variants"))
 
     earliest = lambda rows, *by: rows.groupBy(*by).agg(F.min("first").alias("near"))
-    exchanged = variants.where("at >= 0").join(earliest(variants.where("at >= 0"), "key", "at").withColumnRenamed("near", "near"), ["key", "at"])
+    exchanged = variants.where("at >= 0").join(earliest(variants.where("at >= 0"), "key", "at"), ["key", "at"])
     longer = variants.where("at < 0").join(earliest(variants.where("at >= 0"), "key"), "key")
     shorter = variants.where("at >= 0").join(earliest(variants.where("at < 0"), "key"), "key")
     near = exchanged.select("whole", "first", "near").unionByName(longer.select("whole", "first", "near")).unionByName(
         shorter.select("whole", "first", "near")).where("near < first").groupBy("whole").agg(F.min("near").alias("near"))
 
     repeated = lines.select("place", "whole").join(firsts.where("first < last").select("whole", "first"), "whole").where(
-        "first < place").select("place", "whole", F.col("first").alias("by"), F.lit(0).alias("edits"))
-    close = lines.select("place", "whole").join(near, "whole").select("place", "whole", F.col("near").alias("by"), F.lit(1).alias("edits"))
-    return repeated.unionByName(close).groupBy("place").agg(F.min(F.struct("by", "edits")).alias("best")).select(
-        "place.doc_id", "place.line_no", F.col("best.by.doc_id").alias("first_doc_id"), F.col("best.by.line_no").alias("first_line_no"), "best.edits")
+        "first < place").select("place", F.col("first").alias("by"), F.lit(None).cast("decimal(38,0)").alias("near"))
+    close = lines.select("place", "whole").join(near, "whole").select("place", F.lit(None).cast("decimal(38,0)").alias("by"), "near")
+    best = repeated.unionByName(close).groupBy("place").agg(F.min("by").alias("by"), F.min("near").alias("near")).select(
+        "place", F.least("by", "near").alias("first"), F.coalesce(F.col("near") < F.coalesce("by", F.col("near") + 1), F.lit(False)).cast("int").alias("edits"))
+    (doc, line), (first_doc, first_line) = line_at("place"), line_at("first")
+    return best.select(doc.alias("doc_id"), line.alias("line_no"), first_doc.alias("first_doc_id"), first_line.alias("first_line_no"), "edits")
