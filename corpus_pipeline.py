@@ -24,9 +24,13 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
+    """One document of each group of near copies: the one with the smallest id.
+
+    Documents without an id can't be named by a group; they stay, equal ones once.
+    """
     first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +41,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sources repeated or thinned to weights of 3, 1 and 2 in turn, half as many words again in all."""
-    mixed = mix_sources(docs.withColumn("_words", word_count("text")), "_words", [3, 1, 2])
-    return emit_copies(mixed).select(*docs.columns)
+    # The rows travel as one column, so that none of theirs is taken for one of the mix.
+    rows = docs.select("doc_id", "source", word_count("text").alias("words"), F.struct(*docs.columns).alias("row"))
+    return emit_copies(mix_sources(rows, "words", [3, 1, 2])).select("row.*")
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

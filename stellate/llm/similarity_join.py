@@ -91,7 +91,7 @@ def index_sets(df: DataFrame, text: str, doc_id: str) -> DataFrame:
 
     found = with_totals(blocks, count_ngrams(blocks, _ask), index, "doc_id long, n long, whole long, shared array<long>, entries array<long>")
     # A set with members of its own has no equal; its document stands for it.
-    return write_table(found.withColumn("whole", F.coalesce("whole", F.xxhash64("doc_id", "n", F.lit("alone")))), output_dir(df.sparkSession, "word_run_sets"))
+    return write_table(found.withColumn("whole", F.coalesce("whole", F.xxhash64("doc_id", "n", "shared", F.lit("alone")))), output_dir(df.sparkSession, "word_run_sets"))
 
 
 def links_to_hubs(sets: DataFrame) -> DataFrame:
