@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stellate.llm.columns import text_of, words
 from stellate.sources.storage import output_dir, write_table
 
-#: Shorter lines are left alone: one word of a few is not a small change.
+#: Shorter lines are only compared for equality: one word of a few is not a small change.
 LEAST_WORDS = 8
 #: Bits of the filter that keeps lines without a near copy from being moved.
 FILTER_BITS = 1 << 24
@@ -26,7 +26,7 @@ LINES = 1 << 31
 
 
 def read_lines(df: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """(place, n, whole, h0 to h3, said) of every line with enough words.
+    """(place, n, whole, h0 to h3, said) of every line with a word; h0 to h3 are null in lines under ``LEAST_WORDS``.
 
     ``place`` is one number, ordered by document id and then line, because Spark takes the least of numbers in a hash
     table but has to sort all rows to take the least of structs.
@@ -34,14 +34,15 @@ def read_lines(df: DataFrame, text: str, doc_id: str) -> DataFrame:
     lines = df.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text_of(text), "\n")).alias("line_no", "line"))
     place = F.col("doc_id").cast("decimal(20,0)") * F.lit(LINES).cast("decimal(11,0)") + F.col("line_no")
     # Words come out of an explode of their own, or Spark would split each line once to filter and once more to hash.
-    lines = lines.where(F.length("line") >= 2 * LEAST_WORDS - 1).select(place.cast("decimal(38,0)").alias("place"), F.explode(F.array(words("line"))).alias("said"))
-    lines = lines.withColumn("n", F.size("said")).where(F.col("n") >= LEAST_WORDS)
+    lines = lines.where(F.length("line") > 0).select(place.cast("decimal(38,0)").alias("place"), F.explode(F.array(words("line"))).alias("said"))
+    lines = lines.withColumn("n", F.size("said")).where("n > 0")
     part = lambda begin, length: F.slice("said", begin, length)
     halves = []
     for n in (F.col("n"), F.col("n") - 1):  # a line with one word more has these halves as well
         half = F.floor(n / 2).cast("int")
         halves += [F.xxhash64(F.lit(0), n, part(F.lit(1), half)), F.xxhash64(F.lit(1), n, part(F.col("n") - (n - half) + 1, n - half))]
-    return lines.select("place", "n", F.xxhash64("said").alias("whole"), *[h.alias(f"h{i}") for i, h in enumerate(halves)], "said")
+    return lines.select("place", "n", F.xxhash64("said").alias("whole"),
+                        *[F.when(F.col("n") >= LEAST_WORDS, h).alias(f"h{i}") for i, h in enumerate(halves)], "said")
 
 
 def line_at(place: str) -> tuple[Column, Column]:
@@ -67,8 +68,9 @@ def near_duplicate_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_i
     """(doc_id, line_no, first_doc_id, first_line_no, edits) for each line that an earlier one makes superfluous.
 
     Earlier means a smaller document id, then a smaller line number.  ``edits`` is 0 for an equal line (spacing aside)
-    and 1 for a near one.  Null and empty texts have no lines, lines under eight words are never reported, repeated
-    rows of a document count once, and other columns don't matter.  Document ids are whole numbers.
+    and 1 for a near one.  Lines under eight words are reported if they equal an earlier one, and are never near
+    another.  Lines without a word don't count, nor do null texts; repeated rows of a document count once, and other
+    columns don't matter.  Document ids are whole numbers.
     """
     spark = df.sparkSession
     texts = read_lines(df, text, doc_id)
@@ -76,13 +78,13 @@ def near_duplicate_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_i
     lines = write_table(texts.select("place", "whole", *halves), output_dir(spark, "line_marks"))
     firsts = write_table(lines.groupBy("whole").agg(F.min("place").alias("first"), F.max("place").alias("last"), *[F.first(h).alias(h) for h in halves]),
                          output_dir(spark, "line_firsts"))
-    keys = firsts.select("whole", "first", F.explode(F.array(*halves)).alias("half"))
+    keys = firsts.where("h0 is not null").select("whole", "first", F.explode(F.array(*halves)).alias("half"))
     shared = keys.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b").select("half")
     live = write_table(keys.join(shared, "half", "left_semi").select("whole", F.col("first").alias("place")).distinct(), output_dir(spark, "line_candidates"))
 
     # Running sums of word hashes, from both ends, give the hash of a line without any one of its words.
     # An inner join: Spark would move a semi join ahead of the bitmaps, and with it the text of every line.
-    one = possibly_in(texts, live, "whole").join(live, ["whole", "place"]).dropDuplicates(["whole"]).withColumnRenamed("place", "first")
+    one = possibly_in(texts.where(F.col("n") >= LEAST_WORDS), live, "whole").join(live, ["whole", "place"]).dropDuplicates(["whole"]).withColumnRenamed("place", "first")
     word = one.select("whole", "first", F.size("said").alias("n"), F.posexplode("said").alias("at", "word"))
     mask = F.lit((1 << 40) - 1)
     placed = lambda at, seed: F.xxhash64("word", at, F.lit(seed)).bitwiseAND(mask)
