@@ -47,6 +47,15 @@ def unpack(docs: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(docs.as_buffer()).read_next_batch()
 
 
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """The first byte of every number, then the second of every one, and so on: like bytes together compress better."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_bytes(data: pa.Scalar, dtype: type[np.generic]) -> np.ndarray:
+    return np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
+
+
 def count_ngrams(blocks: DataFrame, ngrams: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """(block, part, totals, known): for each block the corpus counts of its n-grams.
 
@@ -64,14 +73,14 @@ def count_ngrams(blocks: DataFrame, ngrams: Callable[[pa.RecordBatch], tuple[np.
                 # The first bits of a code name its part, so that parts are stretches of the sorted codes.
                 part = (codes >> np.uint64(64 - bits)).astype(np.int32) if bits else np.zeros(len(codes), np.int32)
                 parts, first = np.unique(part, return_index=True)
-                cut = lambda x: [y.tobytes() for y in np.split(x, first[1:])]
+                cut = lambda x: [to_bytes(y) for y in np.split(x, first[1:])]
                 if len(codes):
                     yield pa.record_batch({"block": pa.array([block.as_py()] * len(parts), pa.int64()), "part": parts,
                                            "codes": cut(codes), "counts": cut(counts.astype(np.uint32))})
 
     def answer(group: pa.Table) -> pa.Table:
-        codes = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in group["codes"]])
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group["counts"]])
+        codes = np.concatenate([from_bytes(x, np.uint64) for x in group["codes"]])
+        counts = np.concatenate([from_bytes(x, np.uint32) for x in group["counts"]])
         order = np.argsort(codes)
         new = np.ones(len(codes), bool)
         new[1:] = codes[order][1:] != codes[order][:-1]
@@ -80,7 +89,7 @@ def count_ngrams(blocks: DataFrame, ngrams: Callable[[pa.RecordBatch], tuple[np.
         totals = np.empty(len(codes), np.int64)
         totals[order] = sums[np.cumsum(new) - 1]
         lengths = [len(x.as_buffer()) // 8 for x in group["codes"]]
-        return pa.table({"block": group["block"], "part": group["part"], "totals": pa.array([x.tobytes() for x in np.split(totals, np.cumsum(lengths)[:-1])], pa.binary()),
+        return pa.table({"block": group["block"], "part": group["part"], "totals": pa.array([to_bytes(x) for x in np.split(totals, np.cumsum(lengths)[:-1])], pa.binary()),
                          "known": pa.array([known] + [0] * (len(lengths) - 1), pa.int64())})
 
     asked = blocks.select("block", "docs").mapInArrow(ask, "block long, part int, codes binary, counts binary")
@@ -92,7 +101,7 @@ def with_totals(blocks: DataFrame, totals: DataFrame, work: Callable[[pa.RecordB
     """The rows that ``work`` makes of each block's documents and the corpus counts of its n-grams."""
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         order = np.argsort(right["part"].to_numpy())
-        found = [np.frombuffer(right["totals"][int(i)].as_buffer(), np.int64) for i in order]
+        found = [from_bytes(right["totals"][int(i)], np.int64) for i in order]
         return work(unpack(left["docs"][0]), np.concatenate([*found, np.empty(0, np.int64)]))
 
     return blocks.select("block", "docs").groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(meet, schema)

@@ -20,8 +20,6 @@ from stellate.llm.tokens import BASE, mix, words_of
 
 #: Buckets of context frequencies, one for each power of two.
 BUCKETS = 24
-#: Of this many blocks of documents one serves to learn the mixture weights; of fewer than ten times as many, all do.
-LEARN_FROM = 8
 _END = mix(np.array([3], np.uint64))
 # Where weights are learned, probabilities are told apart to a quarter of a power of two, down to 2^-50.
 _STEPS, _LEVELS = 4, 202
@@ -82,11 +80,8 @@ def learn_weights(blocks: DataFrame, totals: DataFrame, n_tokens: int, rounds: i
         cells = np.flatnonzero(n)
         return pa.table({"bucket": cells // _LEVELS ** 2, "pair": cells // _LEVELS % _LEVELS, "word": cells % _LEVELS, "n": n[cells]})
 
-    count = blocks.count()
-    some = blocks if count < 10 * LEARN_FROM else blocks.where(F.pmod(F.xxhash64("block"), F.lit(LEARN_FROM)) == 0)
-    told = totals.join(some.select("block"), "block", "left_semi")
     # Bounded by the buckets and the levels of the two estimates, whatever the size of the corpus.
-    table = with_totals(some, told, tally, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toArrow()
+    table = with_totals(blocks, totals, tally, "bucket long, pair long, word long, n long").groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toArrow()
     bucket, pair, word, n = (table[c].to_numpy() for c in ("bucket", "pair", "word", "n"))
     share = lambda x: np.where(x == 0, 0, 2.0 ** ((1 - x) / _STEPS))
     parts = np.stack([share(pair), share(word), np.full(len(n), 1 / n_tokens)])

@@ -146,6 +146,13 @@ def test_language_model_counts_exactly_and_prefers_seen_pairs(spark):
     assert got[60].base_score == pytest.approx(np.log10([(80.1) / (241 + 0.5)] * 2 + [41.1 / 241.5]).sum())
 
 
+def test_language_model_learns_from_every_text_however_they_are_dealt(spark):
+    rnd = random.Random(4)
+    texts = spark.createDataFrame([(i, " ".join(rnd.choices(WORDS[:9], range(1, 10), k=rnd.randint(1, 30)))) for i in range(200)], "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in score_texts(texts.repartition(n), F.lit(True)).collect()} for n in (1, 100))
+    assert one == pytest.approx(many, rel=1e-9)
+
+
 def test_classifiers_learn_and_score_empty_texts(spark):
     rnd = random.Random(1)
     plain = lambda: " ".join(rnd.choice(WORDS) for _ in range(40))
