@@ -87,12 +87,12 @@ def windows(turns: Iterator[tuple[str, str]], budget: int = BUDGET, history: int
         yield close()
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*[c.to_pylist() for c in batch.columns])
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 500) -> Iterator[pa.RecordBatch]:
+def row_batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 500) -> Iterator[pa.RecordBatch]:
     held = []
     for row in rows:
         held.append(row)
@@ -118,7 +118,7 @@ def format_conversations(df: DataFrame, budget: int = BUDGET, history: int = HIS
     schema = pa.schema([("conv_id", pa.int64()), ("window", pa.int32()), ("text", pa.string()), ("repeated", pa.int32()), ("loss", span)])
 
     def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(((conv, k, *window) for conv, rows in groupby(_rows(batches), key=lambda r: r[0])
+        return row_batches(((conv, k, *window) for conv, rows in groupby(rows_of(batches), key=lambda r: r[0])
                          for k, window in enumerate(windows(((r[1], r[2]) for r in rows), budget, history))), schema)
 
     return turns.mapInArrow(form, "conv_id long, window int, text string, repeated int, loss array<struct<begin:int,end:int>>")
@@ -134,7 +134,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def results() -> Iterator[tuple]:
-            for conv, rows in groupby(_rows(batches), key=lambda r: r[0]):
+            for conv, rows in groupby(rows_of(batches), key=lambda r: r[0]):
                 n, chars, learned = 0, 0, 0
                 turns, loss = hashlib.sha256(), hashlib.sha256()
                 for _, _, text, repeated, spans in rows:
@@ -147,6 +147,6 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
                         learned += len(said)
                         loss.update(said.encode())
                 yield conv, n, turns.hexdigest(), learned, loss.hexdigest(), chars
-        return _batches(results(), schema)
+        return row_batches(results(), schema)
 
     return formatted.mapInArrow(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -16,10 +16,10 @@ from stellate.operators.identity import assign_dense_keys
 from stellate.sources.storage import output_dir, write_table
 
 
-def cycled_weights(sources: DataFrame, source: str, cycle: list[float], scratch: str) -> DataFrame:
+def cycled_weights(sources: DataFrame, source: str, cycle: list[float]) -> DataFrame:
     """(source, weight): the weights of ``cycle`` in turn, sources by code point, the null source last."""
     last = F.col(source).isNull().alias("_null")
-    numbered = assign_dense_keys(sources.select(source, last), ["_null", source], "_n", scratch, start=0)
+    numbered = assign_dense_keys(sources.select(source, last), ["_null", source], "_n", start=0)
     return numbered.select(source, F.get(F.array(*[F.lit(float(w)) for w in cycle]), (F.col("_n") % len(cycle)).cast("int")).alias("weight"))
 
 
@@ -65,7 +65,7 @@ def mix_sources(df: DataFrame, size: str, cycle: list[float], share: float = 1.5
     """:func:`plan_mix` with the sources' sizes taken from column ``size`` and their weights from ``cycle`` in turn."""
     spark = df.sparkSession
     totals = write_table(df.groupBy(source).agg(F.sum(size).cast("long").alias("source_size")), output_dir(spark, "mix_totals"))
-    weights = cycled_weights(totals, source, cycle, output_dir(spark, "mix_order"))
+    weights = cycled_weights(totals, source, cycle)
     return plan_mix(df, weights, totals, share, most, source, doc_id, seed)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from stellate.llm.decontamination import find_contaminated
 from stellate.llm.language_model import score_texts
 from stellate.llm.line_dedup import near_duplicate_lines
 from stellate.llm.mixing import mix_sources
+from stellate.llm.packing import ids_crc32, pack_documents
 from stellate.llm.quality_neighbours import fit_neighbours, score_quality
 from stellate.llm.quality_rules import apply_quality_rules
 from stellate.llm.sharding import shard_documents
@@ -88,3 +91,13 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def similar_groups_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similar_documents(table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens.
+
+    ``tokenizers`` is the folder of the vocabularies, by default the one that TOKENIZER_DIR names.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        packed = pack_documents(table(spark, root, "documents"), ranks.read())
+    return packed.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
