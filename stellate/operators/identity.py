@@ -1,13 +1,11 @@
 """Dense, stable surrogate keys without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves the whole table into one
-task.  Instead the rows are range-partitioned on the natural key, sorted within
-each partition and tagged with ``monotonically_increasing_id``, whose upper
-bits are the partition index and lower bits the position inside it.  That tag
-is written once to the shared folder, so it is never recomputed differently;
-the per-partition counts (one row per partition, a bounded table) are
-prefix-summed and broadcast, and each key is its partition's offset plus its
-position.  Equal input gives equal keys on every reload.
+task.  Instead the order columns are cut into ranges at sampled boundaries, the
+rows of each range are counted, and each row is numbered within its range after
+the rows of the ranges before.  The sample is drawn by the values themselves, so
+equal input gives equal keys however it is partitioned or recomputed, and
+nothing has to be written before the numbers are known.
 """
 
 from __future__ import annotations
@@ -15,35 +13,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stellate.sources.storage import write_table
+#: Rows meant for a range, the most ranges, and sampled rows for each range.
+RANGE_ROWS = 1_000_000
+MOST_RANGES = 4096
+SAMPLES = 32
 
-_POSITION_BITS = 33
 
+def _with_range(df: DataFrame, order_by: list[str], total: int, ranges: int) -> DataFrame:
+    """Adds ``_range``: how many of the sampled boundaries are not above the row, found by halving their sorted list."""
+    drawn = F.pmod(F.xxhash64(*order_by), F.lit(total)) < SAMPLES * ranges
+    sample = df.where(drawn).agg(F.sort_array(F.collect_list(F.struct(*order_by))).alias("_s"))
+    # One row with at most MOST_RANGES boundaries.
+    cuts = sample.select(F.transform(F.sequence(F.lit(1), F.lit(ranges - 1)), lambda i: F.get("_s", F.floor(i * F.size("_s") / ranges).cast("int"))).alias("_cuts"))
+    ranged = df.join(F.broadcast(cuts)).withColumns({"_row": F.struct(*order_by), "_range": F.lit(0)})
+    for step in reversed([1 << i for i in range((ranges - 1).bit_length())]):
+        up = F.coalesce(F.get("_cuts", F.col("_range") + (step - 1)) <= F.col("_row"), F.lit(False))
+        ranged = ranged.withColumn("_range", F.col("_range") + F.when(up, step).otherwise(0))
+    return ranged.drop("_cuts", "_row")
 
-def assign_dense_keys(df: DataFrame, order_by: list[str], key: str, staging_path: str, start: int = 1) -> DataFrame:
-    """Number the rows of ``df`` ``start, start+1, ...`` in ascending ``order_by`` order.
+
+def assign_dense_keys(df: DataFrame, order_by: list[str], key: str, start: int = 1, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Number the rows of ``df`` ``start, start+1, ...`` in ascending ``order_by`` order, NULL first.
 
     ``order_by`` must identify rows uniquely for the numbering to be repeatable.
-    The result has ``key`` first, then the columns of ``df``.
+    The result has ``key`` first, then the columns of ``df``, which is read
+    several times: write it first if it is costly to compute.
     """
-    tagged = (
-        df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order_by])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_by])
-        .withColumn("_tag", F.monotonically_increasing_id())
-    )
-    staged = write_table(tagged, staging_path)
-    staged = staged.withColumn("_part", F.shiftright("_tag", _POSITION_BITS)).withColumn(
-        "_pos", F.col("_tag") - F.shiftleft(F.col("_part"), _POSITION_BITS)
-    )
-    # One row per non-empty partition: bounded by the partition count, so it is safe to broadcast.
-    counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    numbered = staged.join(F.broadcast(offsets), "_part").withColumn(
-        key, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long")
-    )
-    return numbered.select(key, *df.columns)
+    total = df.count()
+    ranges = min(MOST_RANGES, -(-total // range_rows))
+    within = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    if ranges <= 1:
+        numbered = df.withColumn("_range", F.lit(0)).withColumn("_before", F.lit(0))
+    else:
+        ranged = _with_range(df, order_by, total, ranges)
+        counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+        before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+        numbered = ranged.join(F.broadcast(offsets), "_range")
+    return numbered.withColumn(key, (F.col("_before") + F.row_number().over(within) + F.lit(start - 1)).cast("long")).select(key, *df.columns)

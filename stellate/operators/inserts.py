@@ -18,7 +18,7 @@ def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def append_numbered(requests: DataFrame, request_id: str, key: str, existing: DataFrame, columns: dict[str, Column],
-                    path: str, staging: str) -> DataFrame:
+                    path: str) -> DataFrame:
     """Append ``requests`` as rows of ``columns`` under new ids ``key``; return the rows that these requests have now.
 
     Ids follow the greatest one in ``existing`` and in the rows appended before, in the order of ``request_id``.  That
@@ -29,7 +29,7 @@ def append_numbered(requests: DataFrame, request_id: str, key: str, existing: Da
     done = read_appended(spark, path, shape)
     last = max(existing.agg(F.max(key)).first()[0] or 0, done.agg(F.max(key)).first()[0] or 0)
     fresh = requests.join(done.select(request_id), request_id, "left_anti")
-    numbered = assign_dense_keys(fresh, [request_id], key, staging, start=last + 1)
+    numbered = assign_dense_keys(fresh, [request_id], key, start=last + 1)
     rows = numbered.select(key, request_id, *[c.alias(n) for n, c in columns.items() if n != request_id])
     rows.write.mode("append").parquet(path)
     return read_appended(spark, path, shape).join(requests.select(request_id), request_id, "left_semi").select(*shape.fieldNames())

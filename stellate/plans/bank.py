@@ -174,7 +174,7 @@ def welcome_transactions(spark: SparkSession, root: str, now: str = DEFAULT_NOW,
         "created_on": ts_lit(now), "state": F.lit(1).cast("smallint"),
     }
     return append_numbered(accepted, "account_id", "transaction_id", read_raw(spark, root, "transactions"), columns,
-                           f"{target}/transactions_appended", f"{target}/_staging")
+                           f"{target}/transactions_appended")
 
 
 def insert_transactions(spark: SparkSession, root: str, requests: DataFrame, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
@@ -192,7 +192,7 @@ def insert_transactions(spark: SparkSession, root: str, requests: DataFrame, now
     columns = {"account_id": F.col("account_id"), "receiver_iban": F.col("receiver_iban"), "amount": F.col("amount"),
                "currency_id": F.col("currency_id"), "created_on": ts_lit(now), "state": F.lit(1).cast("smallint")}
     rows = append_numbered(checked.where(F.col("violation").isNull()), "request_id", "transaction_id", read_raw(spark, root, "transactions"),
-                           columns, f"{target}/transactions_appended", f"{target}/_staging")
+                           columns, f"{target}/transactions_appended")
     return rows.select("request_id", "transaction_id", "created_on", "state", F.lit(None).cast("string").alias("violation")).unionByName(
         refused.select("request_id", "violation"), allowMissingColumns=True)
 

@@ -136,7 +136,7 @@ def add_posts(spark: SparkSession, requests: DataFrame, members: DataFrame, comm
         "title": F.substring("title", 1, TITLE_LIMIT), "content": F.col("content"), "type": F.lit("text"),
         "created_at": ts_lit(now), "score": F.lit(0),
     }
-    rows = append_numbered(known, "request_id", "post_id", posts, columns, f"{target}/posts_appended", f"{target}/_staging")
+    rows = append_numbered(known, "request_id", "post_id", posts, columns, f"{target}/posts_appended")
     return rows.select("request_id", "post_id", *columns)
 
 

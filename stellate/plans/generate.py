@@ -24,9 +24,9 @@ from stellate.sources.tables import read_raw
 DEFAULT_SEED = 42
 
 
-def _ranked(df: DataFrame, id_col: str, rank_col: str, staging: str) -> DataFrame:
+def _ranked(df: DataFrame, id_col: str, rank_col: str) -> DataFrame:
     """(rank_col, id_col): 1-based rank of each id in ascending order."""
-    return assign_dense_keys(df.select(id_col).distinct(), [id_col], rank_col, staging)
+    return assign_dense_keys(df.select(id_col).distinct(), [id_col], rank_col)
 
 
 def users_frame(spark: SparkSession, n: int = 30, now: str = DEFAULT_NOW) -> DataFrame:
@@ -49,9 +49,9 @@ def communities_frame(spark: SparkSession, n: int = 8, now: str = DEFAULT_NOW) -
     )
 
 
-def flairs_frame(communities: DataFrame, staging: str) -> DataFrame:
+def flairs_frame(communities: DataFrame) -> DataFrame:
     """Two flairs per community: ids 2r-1 (Discussion, blue) and 2r (Question, green), r the community's rank."""
-    ranked = _ranked(communities, "community_id", "r", staging)
+    ranked = _ranked(communities, "community_id", "r")
     kinds = F.array(
         F.struct(F.lit(1).alias("k"), F.lit("Discussion").alias("text"), F.lit("blue").alias("color")),
         F.struct(F.lit(0).alias("k"), F.lit("Question").alias("text"), F.lit("green").alias("color")),
@@ -62,10 +62,10 @@ def flairs_frame(communities: DataFrame, staging: str) -> DataFrame:
 
 
 def posts_frame(spark: SparkSession, members: DataFrame, communities: DataFrame, flairs: DataFrame, n: int,
-                now: str, staging: str) -> DataFrame:
+                now: str) -> DataFrame:
     """Posts 1..n, round-robin over members and communities by rank, each with its community's lowest flair."""
-    users = _ranked(members, "member_id", "ur", f"{staging}/members")
-    subs = _ranked(communities, "community_id", "cr", f"{staging}/communities")
+    users = _ranked(members, "member_id", "ur")
+    subs = _ranked(communities, "community_id", "cr")
     u, m = users.count(), subs.count()
     if u == 0 or m == 0:
         n = 0
@@ -84,9 +84,9 @@ def posts_frame(spark: SparkSession, members: DataFrame, communities: DataFrame,
     )
 
 
-def comments_frame(posts: DataFrame, members: DataFrame, now: str, staging: str) -> DataFrame:
+def comments_frame(posts: DataFrame, members: DataFrame, now: str) -> DataFrame:
     """Comments 1 and 2 of every post, by the member of rank 1 + (post_id + seq) mod u."""
-    users = _ranked(members, "member_id", "ur", staging)
+    users = _ranked(members, "member_id", "ur")
     u = users.count()
     rows = posts.select("post_id").distinct().select("post_id", F.explode(F.array(F.lit(1), F.lit(2))).alias("seq"))
     rows = rows.withColumn("ur", F.lit(1) + (F.col("post_id") + F.col("seq")) % F.lit(max(u, 1)))
@@ -98,11 +98,10 @@ def comments_frame(posts: DataFrame, members: DataFrame, now: str, staging: str)
     )
 
 
-def subscriptions_frame(spark: SparkSession, members: DataFrame, communities: DataFrame, n: int, now: str,
-                        staging: str) -> DataFrame:
+def subscriptions_frame(spark: SparkSession, members: DataFrame, communities: DataFrame, n: int, now: str) -> DataFrame:
     """The first n (user, community) pairs in user-then-community order, decoded from a row number."""
-    users = _ranked(members, "member_id", "ur", f"{staging}/members")
-    subs = _ranked(communities, "community_id", "cr", f"{staging}/communities")
+    users = _ranked(members, "member_id", "ur")
+    subs = _ranked(communities, "community_id", "cr")
     u, m = users.count(), subs.count()
     k = min(n, u * m)
     i = F.col("id")
@@ -135,11 +134,10 @@ def _split_index(width: int) -> list:
     return [F.expr(f"CAST(idx div {max(width, 1)} + 1 AS BIGINT)").alias("ur"), (F.col("idx") % max(width, 1) + 1).cast("long").alias("pr")]
 
 
-def post_votes_frame(spark: SparkSession, members: DataFrame, posts: DataFrame, n: int, seed: int, now: str,
-                     staging: str) -> DataFrame:
+def post_votes_frame(spark: SparkSession, members: DataFrame, posts: DataFrame, n: int, seed: int, now: str) -> DataFrame:
     """min(n, u*p) distinct (user, post) votes chosen by a seeded permutation; -1 when rn mod 3 = 0."""
-    users = _ranked(members, "member_id", "ur", f"{staging}/members")
-    ps = _ranked(posts, "post_id", "pr", f"{staging}/posts")
+    users = _ranked(members, "member_id", "ur")
+    ps = _ranked(posts, "post_id", "pr")
     u, p = users.count(), ps.count()
     total = u * p
     rows = _permuted_index(min(n, total), total, seed, spark)
@@ -152,11 +150,10 @@ def post_votes_frame(spark: SparkSession, members: DataFrame, posts: DataFrame,
     )
 
 
-def comment_votes_frame(spark: SparkSession, members: DataFrame, posts: DataFrame, n: int, seed: int, now: str,
-                        staging: str) -> DataFrame:
+def comment_votes_frame(spark: SparkSession, members: DataFrame, posts: DataFrame, n: int, seed: int, now: str) -> DataFrame:
     """min(n, u*p*2) distinct (user, post, seq) votes; +1 when rn mod 4 is 0 or 1, else -1."""
-    users = _ranked(members, "member_id", "ur", f"{staging}/members")
-    ps = _ranked(posts, "post_id", "pr", f"{staging}/posts")
+    users = _ranked(members, "member_id", "ur")
+    ps = _ranked(posts, "post_id", "pr")
     u, p = users.count(), ps.count()
     total = u * p * 2
     rows = _permuted_index(min(n, total), total, seed, spark)
@@ -187,29 +184,28 @@ def gen_communities(spark: SparkSession, root: str, n: int = 8, now: str = DEFAU
 def gen_flairs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Two flairs for every community of the communities table."""
     target = output_dir(spark, "gen_flairs", out)
-    return write_table(flairs_frame(read_raw(spark, root, "communities"), f"{target}/_rank"), f"{target}/flairs")
+    return write_table(flairs_frame(read_raw(spark, root, "communities")), f"{target}/flairs")
 
 
 def gen_posts(spark: SparkSession, root: str, n: int = 120, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
     """n posts over the members, communities and flairs tables."""
     target = output_dir(spark, "gen_posts", out)
     rows = posts_frame(spark, read_raw(spark, root, "members"), read_raw(spark, root, "communities"),
-                       read_raw(spark, root, "flairs"), n, now, f"{target}/_rank")
+                       read_raw(spark, root, "flairs"), n, now)
     return write_table(rows, f"{target}/posts")
 
 
 def gen_comments(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
     """Two comments for every post of the posts table."""
     target = output_dir(spark, "gen_comments", out)
-    rows = comments_frame(read_raw(spark, root, "posts"), read_raw(spark, root, "members"), now, f"{target}/_rank")
+    rows = comments_frame(read_raw(spark, root, "posts"), read_raw(spark, root, "members"), now)
     return write_table(rows, f"{target}/comments")
 
 
 def gen_subscriptions(spark: SparkSession, root: str, n: int = 100, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
     """The first n (member, community) pairs of the members and communities tables."""
     target = output_dir(spark, "gen_subscriptions", out)
-    rows = subscriptions_frame(spark, read_raw(spark, root, "members"), read_raw(spark, root, "communities"), n, now,
-                               f"{target}/_rank")
+    rows = subscriptions_frame(spark, read_raw(spark, root, "members"), read_raw(spark, root, "communities"), n, now)
     return write_table(rows, f"{target}/subscriptions")
 
 
@@ -217,8 +213,7 @@ def gen_post_votes(spark: SparkSession, root: str, n: int = 400, seed: int = DEF
                    out: str | None = None) -> DataFrame:
     """n distinct seeded-random (member, post) votes over the members and posts tables."""
     target = output_dir(spark, "gen_post_votes", out)
-    rows = post_votes_frame(spark, read_raw(spark, root, "members"), read_raw(spark, root, "posts"), n, seed, now,
-                            f"{target}/_rank")
+    rows = post_votes_frame(spark, read_raw(spark, root, "members"), read_raw(spark, root, "posts"), n, seed, now)
     return write_table(rows, f"{target}/post_votes")
 
 
@@ -226,8 +221,7 @@ def gen_comment_votes(spark: SparkSession, root: str, n: int = 300, seed: int =
                       out: str | None = None) -> DataFrame:
     """n distinct seeded-random (member, post, seq) votes over the members and posts tables."""
     target = output_dir(spark, "gen_comment_votes", out)
-    rows = comment_votes_frame(spark, read_raw(spark, root, "members"), read_raw(spark, root, "posts"), n, seed, now,
-                               f"{target}/_rank")
+    rows = comment_votes_frame(spark, read_raw(spark, root, "members"), read_raw(spark, root, "posts"), n, seed, now)
     return write_table(rows, f"{target}/comment_votes")
 
 
@@ -240,17 +234,16 @@ def generate_forum(spark: SparkSession, root: str, users: int = 30, communities:
     scores are the sums of their generated votes.
     """
     target = output_dir(spark, "generate_forum", out)
-    rank = f"{target}/_rank"
     m = write_table(users_frame(spark, users, now), f"{target}/members")
     mm = m.withColumnRenamed("user_id", "member_id")
     c = write_table(communities_frame(spark, communities, now), f"{target}/communities")
-    fl = write_table(flairs_frame(c, f"{rank}/flairs"), f"{target}/flairs")
-    p = write_table(posts_frame(spark, mm, c, fl, posts, now, f"{rank}/posts"), f"{target}/_posts")
-    cm = write_table(comments_frame(p, mm, now, f"{rank}/comments"),
+    fl = write_table(flairs_frame(c), f"{target}/flairs")
+    p = write_table(posts_frame(spark, mm, c, fl, posts, now), f"{target}/_posts")
+    cm = write_table(comments_frame(p, mm, now),
                      f"{target}/_comments")
-    s = write_table(subscriptions_frame(spark, mm, c, subscriptions, now, f"{rank}/subs"), f"{target}/subscriptions")
-    pv = write_table(post_votes_frame(spark, mm, p, post_votes, seed, now, f"{rank}/pv"), f"{target}/post_votes")
-    cv = write_table(comment_votes_frame(spark, mm, p, comment_votes, seed, now, f"{rank}/cv"), f"{target}/comment_votes")
+    s = write_table(subscriptions_frame(spark, mm, c, subscriptions, now), f"{target}/subscriptions")
+    pv = write_table(post_votes_frame(spark, mm, p, post_votes, seed, now), f"{target}/post_votes")
+    cv = write_table(comment_votes_frame(spark, mm, p, comment_votes, seed, now), f"{target}/comment_votes")
     p_sum = pv.groupBy("post_id").agg(F.sum("value").cast("int").alias("_s"))
     c_sum = cv.groupBy("post_id", "seq").agg(F.sum("value").cast("int").alias("_s"))
     p2 = write_table(p.join(p_sum, "post_id", "left").withColumn("score", F.coalesce("_s", F.lit(0))).drop("_s")

@@ -39,7 +39,7 @@ def load_marketplace(spark: SparkSession, src: dict[str, DataFrame], target: str
     out["dim_date"] = write_table(cal.withColumn("quarter", F.quarter("date_value")), f"{target}/dim_date")
 
     def keyed(name: str, df: DataFrame, order: list[str], key: str) -> DataFrame:
-        out[name] = write_table(assign_dense_keys(df, order, key, f"{target}/_staging/{name}"), f"{target}/{name}")
+        out[name] = write_table(assign_dense_keys(df, order, key), f"{target}/{name}")
         return out[name]
 
     users = keyed("dim_user", src["users"].select("user_id", "username"), ["user_id"], "user_key")

@@ -81,7 +81,7 @@ def build_dimension(name: str, t: dict[str, DataFrame], target: str) -> DataFram
         order, key = ["post_id", "seq"], "comment_key"
     else:
         raise ValueError(name)
-    keyed = assign_dense_keys(src, order, key, f"{target}/_staging/{name}")
+    keyed = assign_dense_keys(src, order, key)
     return write_table(keyed, f"{target}/{name}")
 
 

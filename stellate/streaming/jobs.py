@@ -237,8 +237,7 @@ def stream_welcome_transactions(spark: SparkSession, root: str, welcome_iban: st
             accepted = accepted.join(done.select("account_id"), "account_id", "left_anti")
             base = max(base, done.agg(F.max("transaction_id")).first()[0] or 0)
         accepted = accepted.dropDuplicates(["account_id"])
-        numbered = assign_dense_keys(accepted, ["account_id"], "transaction_id", f"{target}/_staging/{batch_id}",
-                                     start=base + 1)
+        numbered = assign_dense_keys(accepted, ["account_id"], "transaction_id", start=base + 1)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         numbered.select(
             "transaction_id", "account_id", F.lit(welcome_iban).alias("receiver_iban"),

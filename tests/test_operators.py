@@ -12,19 +12,20 @@ from stellate.operators.identity import assign_dense_keys
 from stellate.operators.latest import latest_per_key
 
 
-def test_dense_keys_ignore_partitioning(spark, tmp_path):
+def test_dense_keys_ignore_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("nat")).repartition(13)
-    a = assign_dense_keys(df, ["nat"], "k", str(tmp_path / "a"))
-    b = assign_dense_keys(df.repartition(3), ["nat"], "k", str(tmp_path / "b"))
+    a = assign_dense_keys(df, ["nat"], "k", range_rows=300)
+    b = assign_dense_keys(df.repartition(3), ["nat"], "k")
     rows_a = sorted((r.nat, r.k) for r in a.collect())
     assert [k for _, k in rows_a] == list(range(1, 5001))
     assert rows_a == sorted((r.nat, r.k) for r in b.collect())
 
 
-def test_dense_keys_composite_and_start(spark, tmp_path):
-    df = spark.createDataFrame([(2, 1), (1, 2), (1, 1), (3, 5)], "p long, s int")
-    got = [(r.p, r.s, r.k) for r in assign_dense_keys(df, ["p", "s"], "k", str(tmp_path), start=10).orderBy("k").collect()]
-    assert got == [(1, 1, 10), (1, 2, 11), (2, 1, 12), (3, 5, 13)]
+def test_dense_keys_composite_and_start(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 2), ("a", 1), (None, 5), ("é", 0), ("a", None)], "p string, s int")
+    for rows in (1, 2, 100):
+        got = [(r.p, r.s, r.k) for r in assign_dense_keys(df, ["p", "s"], "k", start=10, range_rows=rows).orderBy("k").collect()]
+        assert got == [(None, 5, 10), ("a", None, 11), ("a", 1, 12), ("a", 2, 13), ("b", 1, 14), ("é", 0, 15)]
 
 
 def test_latest_per_key_orders_nulls_lowest(spark):
