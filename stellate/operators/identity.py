@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows meant for a range, the most ranges, and sampled rows for each range.
-RANGE_ROWS = 1_000_000
+RANGE_ROWS = 100_000
 MOST_RANGES = 4096
 SAMPLES = 32
 
