@@ -10,41 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.functions.columns import norm_key
-from stellate.operators.constraints import (
-    check_foreign_key,
-    check_length,
-    check_not_null,
-    check_unique,
-    quarantine,
-    union_violations,
-)
+from stellate.functions.columns import parse_dotted_date
+from stellate.operators.constraints import quarantine, union_violations
+from stellate.operators.declared import check_table
 from stellate.operators.latest import latest_per_key
 from stellate.operators.rates import parse_rates
 from stellate.sources.storage import output_dir, write_table
-from stellate.sources.tables import BANK_TABLES, read_tables
-
-# Declared text lengths, in code points once trailing blanks are removed.
-BANK_LENGTHS = {
-    "cards": {"pan": 19, "cvv": 3},
-    "currencies": {"code": 3},
-    "accounts": {"iban": 34},
-    "transactions": {"receiver_iban": 34},
-    "holders": {"first_name": 150, "last_name": 150, "national_id": 15},
-}
-# Text form of each table's row key: its first column, or currency and date for the keyless rates.
-ROW_KEY_COLUMNS = {
-    "currencies": ["currency_id"],
-    "exchange_rates": ["currency_id", "exchange_date"],
-    "holders": ["client_id"],
-    "cards": ["card_id"],
-    "accounts": ["account_id"],
-    "transactions": ["transaction_id"],
-}
-
-
-def row_key(table: str):
-    return F.concat_ws("|", *[F.col(c).cast("string") for c in ROW_KEY_COLUMNS[table]])
+from stellate.sources.tables import BANK_TABLES, DECLARED, read_tables
+
+# Quotes come with their day as text.
+NO_DATE = {"exchange_rates": (("type", "exchange_date", parse_dotted_date),)}
 
 
 def _rate_quarantine(rates: DataFrame, currencies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,31 +51,8 @@ def load_exchange_rates(spark: SparkSession, root: str, out: str | None = None)
 
 def bank_violations(t: dict[str, DataFrame], tables: list[str] | None = None) -> DataFrame:
     """Every violation of the bank tables' declared keys, lengths and references, or of ``tables`` only."""
-    asked = tables or BANK_TABLES
-    parts = [check_length(t[table], table, BANK_LENGTHS[table], row_key(table), ignore_trailing_blanks=True)
-             for table in asked if table in BANK_LENGTHS]
-    if "transactions" in asked:
-        parts.append(check_not_null(t["transactions"], "transactions", ["amount"], row_key("transactions")))
-    if "holders" in asked:
-        parts.append(check_unique(t["holders"], "holders", "national_id", row_key("holders")))
-    if "currencies" in asked:
-        parts.append(check_unique(t["currencies"], "currencies", "code", row_key("currencies"), normalise=norm_key))
-    refs = [
-        ("accounts", "client_id", "holders", "client_id"),
-        ("accounts", "currency_id", "currencies", "currency_id"),
-        ("accounts", "card_id", "cards", "card_id"),
-        ("transactions", "account_id", "accounts", "account_id"),
-        ("transactions", "currency_id", "currencies", "currency_id"),
-        ("exchange_rates", "currency_id", "currencies", "currency_id"),
-    ]
-    for child, col, parent, pcol in refs:
-        if child in asked:
-            parts.append(check_foreign_key(t[child], t[parent], [col], [pcol], child, row_key(child), col))
-    if "exchange_rates" in asked:
-        parts.append(parse_rates(t["exchange_rates"]).where(F.col("rate_date").isNull()).select(
-            F.lit("exchange_rates").alias("table_name"), F.lit("type").alias("rule"),
-            F.lit("exchange_date").alias("column_name"), row_key("exchange_rates").alias("row_key")))
-    return union_violations(parts)
+    more = lambda name: tuple((rule, column, parse(column).isNull()) for rule, column, parse in NO_DATE.get(name, ()))
+    return union_violations([check_table(t[name], DECLARED[name], t, more(name)) for name in tables or BANK_TABLES])
 
 
 def validate_bank_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +74,7 @@ def load_bank_tables(spark: SparkSession, root: str, out: str | None = None) ->
     summary = []
     for table in BANK_TABLES:
         found = write_table(bank_violations(t, [table]), f"{target}/_violations/{table}")
-        good, bad = quarantine(t[table], found, row_key(table))
+        good, bad = quarantine(t[table], found, DECLARED[table].row_key())
         if table == "exchange_rates":
             good = latest_per_key(good.withColumn("exchange_date", F.to_date("exchange_date", "dd.MM.yyyy")),
                                   ["currency_id", "exchange_date"], ["sell", "buy"])

@@ -190,6 +190,17 @@ def delete_members_restrict(spark: SparkSession, root: str, out: str | None = No
     return report
 
 
+def scores_without_members(current: DataFrame, gone: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, score): sums over the votes of other members, for the targets on which a member of ``gone`` had a vote.
+
+    A member's delete removes only the member's own votes and leaves every other current vote current.
+    """
+    marked = current.join(gone.select("member_id").distinct().withColumn("_gone", F.lit(True)), "member_id", "left")
+    return marked.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("_gone").isNull(), F.col("value"))), F.lit(0)).cast("int").alias("score"),
+        F.count("_gone").alias("_n")).where("_n > 0").drop("_n")
+
+
 def purge_members(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Delete unblocked deleted-status members, cascade to their vote requests, refresh affected scores.
 
@@ -203,21 +214,10 @@ def purge_members(spark: SparkSession, root: str, out: str | None = None) -> Dat
     doomed = write_table(report.where(~F.col("blocked")).select("member_id"), f"{target}/_doomed")
     write_table(delete_keys(t["members"], doomed, ["member_id"]), f"{target}/members")
     write_table(delete_keys(t["votes"], doomed, ["member_id"]), f"{target}/votes")
-
-    def scores_without(current: DataFrame, keys: list[str]) -> DataFrame:
-        """Sums over the votes of other members, for the targets on which a purged member had a vote.
-
-        A purge removes only its members' own votes and leaves every other current vote current.
-        """
-        marked = current.join(doomed.withColumn("_gone", F.lit(True)), "member_id", "left")
-        return marked.groupBy(*keys).agg(
-            F.coalesce(F.sum(F.when(F.col("_gone").isNull(), F.col("value"))), F.lit(0)).cast("int").alias("score"),
-            F.count("_gone").alias("_n")).where("_n > 0").drop("_n")
-
-    scores = scores_without(members_post_votes(t["votes"], t["members"]), ["post_id"])
+    scores = scores_without_members(members_post_votes(t["votes"], t["members"]), doomed, ["post_id"])
     scores = write_table(scores.join(t["posts"].select("post_id"), "post_id", "left_semi"), f"{target}/_post_scores")
     write_table(update_from(t["posts"], scores, ["post_id"], {"score": "score"}), f"{target}/posts")
-    cscores = scores_without(members_comment_votes(t["votes"], t["members"]), ["post_id", "seq"])
+    cscores = scores_without_members(members_comment_votes(t["votes"], t["members"]), doomed, ["post_id", "seq"])
     write_table(update_from(t["comments"], cscores, ["post_id", "seq"], {"score": "score"}), f"{target}/comments")
     return scores
 

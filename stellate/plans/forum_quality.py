@@ -8,71 +8,17 @@ rows, never as exceptions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stellate.functions.columns import norm_key
-from stellate.operators.constraints import (
-    check_foreign_key,
-    check_length,
-    check_predicate,
-    check_primary_key,
-    check_unique,
-    quarantine,
-    union_violations,
-)
+from stellate.operators.constraints import quarantine, union_violations
+from stellate.operators.declared import check_table
 from stellate.plans.forum import deduplicated_comments
-from stellate.plans.votes import comment_keys
 from stellate.sources.storage import output_dir, write_table
-from stellate.sources.tables import FORUM_TABLES, read_tables
-
-# Declared text lengths, in code points.
-FORUM_LENGTHS = {
-    "members": {"username": 50, "email": 100, "status": 20},
-    "communities": {"name": 50, "description": 255},
-    "flairs": {"text": 50, "color": 20},
-    "posts": {"title": 255, "type": 20},
-}
-ROW_KEY_COLUMNS = {
-    "members": ["member_id"],
-    "communities": ["community_id"],
-    "flairs": ["flair_id"],
-    "posts": ["post_id"],
-    "comments": ["post_id", "seq"],
-    "votes": ["vote_id"],
-}
-
-
-def row_key(table: str):
-    return F.concat_ws("|", *[F.col(c).cast("string") for c in ROW_KEY_COLUMNS[table]])
+from stellate.sources.tables import DECLARED, FORUM_TABLES, read_tables
 
 
 def forum_violations(t: dict[str, DataFrame], tables: list[str] | None = None) -> DataFrame:
     """Every violation of the forum tables' declared keys, lengths, values and references, or of ``tables`` only."""
-    asked = tables or FORUM_TABLES
-    parts = [check_length(t[table], table, FORUM_LENGTHS[table], row_key(table)) for table in asked if table in FORUM_LENGTHS]
-    for table, column in (("members", "username"), ("communities", "name")):
-        if table in asked:
-            parts.append(check_unique(t[table], table, column, row_key(table), normalise=norm_key))
-    if "comments" in asked:
-        parts.append(check_primary_key(t["comments"], "comments", ["post_id", "seq"], row_key("comments")))
-    if "votes" in asked:
-        parts.append(check_predicate(t["votes"], "votes", "value", F.col("value").isin(1, -1), row_key("votes")))
-        parts.append(check_foreign_key(t["votes"], comment_keys(t["comments"]), ["post_id", "seq"], ["post_id", "seq"],
-                                       "votes", row_key("votes")))
-    refs = [
-        ("posts", ["member_id"], "members", ["member_id"]),
-        ("posts", ["community_id"], "communities", ["community_id"]),
-        ("posts", ["flair_id"], "flairs", ["flair_id"]),
-        ("flairs", ["community_id"], "communities", ["community_id"]),
-        ("comments", ["post_id"], "posts", ["post_id"]),
-        ("comments", ["member_id"], "members", ["member_id"]),
-        ("votes", ["member_id"], "members", ["member_id"]),
-        ("votes", ["post_id"], "posts", ["post_id"]),
-    ]
-    for child, cols, parent, pcols in refs:
-        if child in asked:
-            parts.append(check_foreign_key(t[child], t[parent], cols, pcols, child, row_key(child)))
-    return union_violations(parts)
+    return union_violations([check_table(t[name], DECLARED[name], t) for name in tables or FORUM_TABLES])
 
 
 def validate_forum_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +48,7 @@ def load_forum_tables(spark: SparkSession, root: str, out: str | None = None) ->
     summary = []
     for table in FORUM_TABLES:
         found = write_table(forum_violations(staged, [table]), f"{target}/_violations/{table}")
-        good, bad = quarantine(staged[table], found, row_key(table))
+        good, bad = quarantine(staged[table], found, DECLARED[table].row_key())
         staged[table] = write_table(good, f"{target}/{table}")
         held = write_table(bad, f"{target}/quarantine/{table}").count()
         summary.append((table, staged[table].count(), held))
