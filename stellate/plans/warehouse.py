@@ -63,26 +63,37 @@ def calendar(spark: SparkSession, start: str, end: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions
 
+def dimension_source(name: str, t: dict[str, DataFrame]) -> tuple[DataFrame, list[str], str]:
+    """A dimension's rows, their natural key and the name of the surrogate key."""
+    if name == "dim_user":
+        return t["members"].select("member_id", "username", "status"), ["member_id"], "user_key"
+    if name == "dim_sub":
+        return t["communities"].select("community_id", "name", "is_private"), ["community_id"], "sub_key"
+    if name == "dim_flair":
+        return t["flairs"].select("flair_id", "community_id", "text"), ["flair_id"], "flair_key"
+    if name == "dim_post":
+        return t["posts"].select("post_id", "title", "type", date_key("created_at").alias("created_date_key"),
+                                 "member_id", "community_id", "flair_id"), ["post_id"], "post_key"
+    if name == "dim_comment":
+        return deduplicated_comments(t["comments"]).select(
+            "post_id", "seq", "member_id", date_key("created_at").alias("created_date_key")), ["post_id", "seq"], "comment_key"
+    raise ValueError(name)
+
+
 def build_dimension(name: str, t: dict[str, DataFrame], target: str) -> DataFrame:
     """Build and write one keyed dimension from the raw tables."""
-    if name == "dim_user":
-        src, order, key = t["members"].select("member_id", "username", "status"), ["member_id"], "user_key"
-    elif name == "dim_sub":
-        src, order, key = t["communities"].select("community_id", "name", "is_private"), ["community_id"], "sub_key"
-    elif name == "dim_flair":
-        src, order, key = t["flairs"].select("flair_id", "community_id", "text"), ["flair_id"], "flair_key"
-    elif name == "dim_post":
-        src = t["posts"].select("post_id", "title", "type", date_key("created_at").alias("created_date_key"),
-                                "member_id", "community_id", "flair_id")
-        order, key = ["post_id"], "post_key"
-    elif name == "dim_comment":
-        src = deduplicated_comments(t["comments"]).select(
-            "post_id", "seq", "member_id", date_key("created_at").alias("created_date_key"))
-        order, key = ["post_id", "seq"], "comment_key"
-    else:
-        raise ValueError(name)
-    keyed = assign_dense_keys(src, order, key)
-    return write_table(keyed, f"{target}/{name}")
+    return write_table(assign_dense_keys(*dimension_source(name, t)), f"{target}/{name}")
+
+
+def extended_dimension(name: str, t: dict[str, DataFrame], known: DataFrame | None) -> DataFrame:
+    """A dimension whose rows keep the surrogate keys they have in ``known``; new ones are numbered after them."""
+    rows, natural, key = dimension_source(name, t)
+    if known is None:
+        return assign_dense_keys(rows, natural, key)
+    keys = known.select(key, *natural)
+    last = keys.agg(F.max(key)).first()[0] or 0
+    new = assign_dense_keys(rows.join(keys, natural, "left_anti"), natural, key, start=last + 1)
+    return new.unionByName(rows.join(keys, natural))
 
 
 def build_dimensions(spark: SparkSession, t: dict[str, DataFrame], target: str, start: str | None = None,
@@ -125,20 +136,20 @@ def _enriched_posts(dims: dict[str, DataFrame], need_author: bool) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-def fact_post_vote_rows(t: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
-    """One row per current post vote whose voter and post exist and whose post's community exists."""
+def fact_post_vote_rows(t: dict[str, DataFrame], dims: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per current post vote whose voter and post exist and whose post's community exists, with the columns ``keep``."""
     latest = latest_per_key(post_requests(t["votes"]).where(valid_value()), POST_KEY, ORDER, ["value"])
     voters = latest.join(dims["dim_user"].select("member_id", "user_key"), "member_id", "inner")
     posts = _enriched_posts(dims, need_author=False).select("post_id", "post_key", "sub_key", "flair_key")
     rows = voters.join(posts, "post_id", "inner")
     return rows.select(
         date_key("voted_at").alias("date_key"), "user_key", "sub_key", "post_key", "flair_key",
-        F.col("value").cast("smallint").alias("vote_value"), F.lit(1).alias("vote_count"),
+        F.col("value").cast("smallint").alias("vote_value"), F.lit(1).alias("vote_count"), *keep,
     )
 
 
-def fact_comment_vote_rows(t: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
-    """One row per current comment vote whose voter and comment exist and whose post and community exist."""
+def fact_comment_vote_rows(t: dict[str, DataFrame], dims: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per current comment vote whose voter and comment exist and whose post and community exist, with the columns ``keep``."""
     latest = latest_per_key(comment_requests(t["votes"]).where(valid_value()), COMMENT_KEY, ORDER, ["value"])
     rows = (
         latest.join(dims["dim_user"].select("member_id", "user_key"), "member_id", "inner")
@@ -147,7 +158,7 @@ def fact_comment_vote_rows(t: dict[str, DataFrame], dims: dict[str, DataFrame])
     )
     return rows.select(
         date_key("voted_at").alias("date_key"), "user_key", "sub_key", "post_key", "comment_key",
-        F.col("value").cast("smallint").alias("vote_value"), F.lit(1).alias("vote_count"),
+        F.col("value").cast("smallint").alias("vote_value"), F.lit(1).alias("vote_count"), *keep,
     )
 
 

@@ -1,11 +1,10 @@
 """Streaming jobs over the vote-request log, the transaction log and new accounts.
 
-The vote jobs keep the current vote per key as state: each micro-batch
-validates its requests against the static tables, picks the latest request
-per key inside the batch, merges it into the newest committed version of the
-current-vote table (the greater (voted_at, vote_id) wins, whatever the
-arrival order) and renews the scores of the keys the batch touched.  Versions are written under the batch id (see
-:mod:`stellate.streaming.versions`), so a replayed batch is harmless.
+The vote jobs keep the current vote per key as state, in buckets by what is voted on: each micro-batch validates its
+requests against the static tables, picks the latest request per key inside the batch, and merges it into the buckets it
+touches (the greater (voted_at, vote_id) wins, whatever the arrival order).  Scores and facts are bucketed alike and
+renewed for the same buckets in the same batch, so they can be read while the stream runs.  See
+:mod:`stellate.streaming.buckets` for how a replayed batch is harmless.
 """
 
 from __future__ import annotations
@@ -30,10 +29,11 @@ from stellate.plans.votes import (
     score_sums,
     valid_value,
 )
-from stellate.plans.warehouse import FACT_BUILDERS, build_dimensions
-from stellate.sources.storage import output_dir, write_table
+from stellate.plans.warehouse import FACT_BUILDERS, extended_dimension
+from stellate.sources.storage import output_dir
 from stellate.sources.tables import RAW_SCHEMAS, read_raw, read_tables
-from stellate.streaming.versions import batch_folders, read_latest, write_version
+from stellate.streaming.buckets import BucketTable
+from stellate.streaming.versions import batch_folders, committed_versions, version_path, write_version
 
 
 def stream_source(root: str, name: str) -> str:
@@ -60,26 +60,29 @@ def run_batches(stream: DataFrame, process, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- vote scores
 
+def merge_votes(batch: DataFrame, batch_id: int, state: BucketTable, keys: list[str]) -> DataFrame | None:
+    """Merge a batch's current votes into ``state``; returns all current votes of the buckets it touched, None without any."""
+    batch.persist()
+    touched = state.touched(batch)
+    if touched:
+        state.write(upsert(state.read(touched, before=batch_id), batch, keys, ORDER), batch_id)
+    batch.unpersist()
+    return state.read(touched) if touched else None
+
+
 def _score_stream(spark, root, out, job, source, max_files, keys, current_fn, static):
     target = output_dir(spark, job, out)
-    state, scores_path = f"{target}/current_votes", f"{target}/scores"
     target_cols = keys[1:]
+    votes = BucketTable(spark, f"{target}/current_votes", current_fn(read_raw(spark, root, "votes"), static).schema, target_cols)
+    scores = BucketTable(spark, f"{target}/scores", "post_id bigint, score int" if len(target_cols) == 1 else "post_id bigint, seq int, score int", target_cols)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch_current = current_fn(batch, static)
-        prev = read_latest(spark, state, batch_current.schema, batch_id)
-        current = batch_current if prev is None else upsert(prev, batch_current, keys, ORDER)
-        current = write_version(current, state, batch_id)
-        touched = batch_current.select(*target_cols).distinct()
-        fresh = score_sums(current, target_cols).withColumnRenamed("_sum", "score").join(touched, target_cols, "left_semi")
-        old = read_latest(spark, scores_path, fresh.schema, batch_id)
-        scores = fresh if old is None else old.join(touched, target_cols, "left_anti").unionByName(fresh)
-        write_version(scores, scores_path, batch_id)
+        current = merge_votes(current_fn(batch, static), batch_id, votes, keys)
+        if current is not None:
+            scores.write(score_sums(current, target_cols).withColumnRenamed("_sum", "score"), batch_id)
 
     run_batches(read_stream(spark, root, "votes", source, max_files), process, f"{target}/_checkpoint")
-    schema = "post_id bigint, score int" if len(target_cols) == 1 else "post_id bigint, seq int, score int"
-    result = read_latest(spark, scores_path, schema)
-    return result if result is not None else spark.createDataFrame([], schema)
+    return scores.read()
 
 
 def stream_post_scores(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,
@@ -105,29 +108,33 @@ def stream_comment_scores(spark: SparkSession, root: str, out: str | None = None
 # ---------------------------------------------------------------- facts
 
 def _fact_stream(spark, root, out, fact, source, max_files, keys, current_fn):
-    """Merge the arriving votes into the current ones by key, then bring the fact table up to date with them.
+    """Merge the arriving votes into the current ones by key, and write the facts of the touched buckets with each batch.
 
-    Surrogate keys are attached once a run, from dimensions built at its start, so that a member who joined between
-    two runs shifts no keys of facts written before.
+    Dimensions are read at the start of a run.  Rows that an earlier run knew keep their surrogate keys, so that the facts
+    of untouched buckets stay right.
     """
     target = output_dir(spark, f"stream_{fact}", out)
     t = read_tables(spark, root, ["members", "communities", "flairs", "posts", "comments", "votes"])
     rows, needed = FACT_BUILDERS[fact]
-    dims = build_dimensions(spark, t, f"{target}/dims", names=needed)
-    state = f"{target}/current_votes"
-    current_schema = current_fn(t["votes"], t).schema
+    dims = {}
+    for name in needed:
+        path = f"{target}/dims/{name}"
+        runs = committed_versions(spark, path)
+        known = spark.read.parquet(version_path(path, runs[-1])) if runs else None
+        dims[name] = write_version(extended_dimension(name, t, known), path, runs[-1] + 1 if runs else 0)
+    target_cols = keys[1:]
+    votes = BucketTable(spark, f"{target}/current_votes", current_fn(t["votes"], t).schema, target_cols)
+    columns = rows(t, dims).schema
+    facts = BucketTable(spark, f"{target}/{fact}", rows(t, dims, tuple(target_cols)).schema, target_cols)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = current_fn(batch, t)
-        stored = read_latest(spark, state, current_schema, batch_id)
-        write_version(arrived if stored is None else upsert(stored, arrived, keys, ORDER), state, batch_id)
+        current = merge_votes(current_fn(batch, t), batch_id, votes, keys)
+        if current is not None:
+            seq = {} if "seq" in keys else {"seq": F.lit(None).cast("int")}
+            facts.write(rows({"votes": current.withColumns(seq) if seq else current}, dims, tuple(target_cols)), batch_id)
 
     run_batches(read_stream(spark, root, "votes", source, max_files), process, f"{target}/_checkpoint")
-    current = read_latest(spark, state, current_schema)
-    current = spark.createDataFrame([], current_schema) if current is None else current
-    if "seq" not in keys:
-        current = current.withColumn("seq", F.lit(None).cast("int"))
-    return write_table(rows({"votes": current}, dims), f"{target}/{fact}")
+    return facts.read().select(*columns.fieldNames())
 
 
 def stream_fact_post_vote(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,

@@ -64,3 +64,16 @@ def batch_folders(spark: SparkSession, path: str, before: int | None = None) ->
             if before is None or bid < before:
                 out.append(status.getPath().toString())
     return out
+
+
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The rest of the names of the folders in ``path`` that begin with ``prefix``."""
+    fs, p, _ = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)

@@ -125,18 +125,27 @@ def test_approximate_distinct_counts_within_bound(spark, medium):
     assert within >= 0.95 * len(exact)
 
 
-def test_stream_fact_post_vote_restart_equals_batch(spark, small, tmp_path):
+@pytest.mark.parametrize("stream,batch", [(streams.stream_fact_post_vote, warehouse.fact_post_vote), (streams.stream_comment_fact_vote, warehouse.fact_comment_vote)])
+def test_stream_facts_restart_equals_batch(spark, small, tmp_path, stream, batch):
     staged = str(tmp_path / "staged")
     _split_votes(spark, small, staged, 3)
     source, out = str(tmp_path / "source"), str(tmp_path / "out")
     _deliver(staged, source, 1)
-    streams.stream_fact_post_vote(spark, small, out=out, source=source, max_files_per_trigger=1)
+    assert stream(spark, small, out=out, source=source, max_files_per_trigger=1).count() > 0
     for i in (2, 3):
         _deliver(staged, source, i)
-    got = streams.stream_fact_post_vote(spark, small, out=out, source=source, max_files_per_trigger=1)
-    batch = warehouse.fact_post_vote(spark, small, out=str(tmp_path / "b"))
-    cols = ["date_key", "user_key", "sub_key", "post_key", "flair_key", "vote_value", "vote_count"]
-    assert _rows(got, cols) == _rows(batch, cols)
+    got = stream(spark, small, out=out, source=source, max_files_per_trigger=1)
+    want = batch(spark, small, out=str(tmp_path / "b"))
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_new_member_keeps_the_surrogate_keys_of_the_others(spark, small):
+    t = {n: read_raw(spark, small, n) for n in ("members",)}
+    known = warehouse.extended_dimension("dim_user", {"members": t["members"].where("member_id % 3 != 0")}, None)
+    grown = warehouse.extended_dimension("dim_user", t, known)
+    assert grown.join(known, ["user_key", "member_id"]).count() == known.count()
+    keys = sorted(r.user_key for r in grown.collect())
+    assert keys == list(range(1, t["members"].count() + 1))
 
 
 def test_stream_welcome_restart_gives_one_welcome_per_account(spark, small, tmp_path):
