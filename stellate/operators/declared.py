@@ -6,6 +6,7 @@ functions here turn it into a schema, a catalog table, complete rows, and the ro
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -79,10 +80,10 @@ def create_table(spark: SparkSession, table: Table, location: str, name: str | N
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name or table.name} ({', '.join(columns)}) USING parquet COMMENT {quoted(table.comment)} LOCATION {quoted(location)}")
 
 
-def complete_rows(df: DataFrame, table: Table, now: Column, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``df`` with all columns of ``table``: omitted ones get their default, and a NULL that is given stays NULL."""
-    value = lambda f: F.col(f.name) if f.name in df.columns else now if f.default == NOW else F.expr(f.default or "NULL")
-    return df.select(*keep, *[value(f).cast(f.kind).alias(f.name) for f in table.fields if f.name not in keep])
+def column_values(table: Table, given: Iterable[str], now: Column) -> dict[str, Column]:
+    """Every column of the table: itself if it is given, also where it is NULL, else its default."""
+    default = lambda f: now if f.default == NOW else F.expr(f.default or "NULL")
+    return {f.name: (F.col(f.name) if f.name in given else default(f)).cast(f.kind) for f in table.fields}
 
 
 def broken_rules(table: Table) -> list[tuple[str, str, Column]]:

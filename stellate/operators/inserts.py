@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stellate.operators.declared import CLEAR, Table, broken_rules, column_values
 from stellate.operators.identity import assign_dense_keys
 from stellate.sources.storage import write_table
 
@@ -35,15 +36,33 @@ def append_numbered(requests: DataFrame, request_id: str, key: str, existing: Da
     return read_appended(spark, path, shape).join(requests.select(request_id), request_id, "left_semi").select(*shape.fieldNames())
 
 
-def check_requests(requests: DataFrame, rules: dict[str, Column], references: list[tuple[str, DataFrame]], path: str) -> DataFrame:
-    """``requests`` with ``violation``: the first of ``rules`` that is true, then 'foreign_key', or NULL.
+def check_requests(requests: DataFrame, table: Table, parents: dict[str, DataFrame], path: str) -> DataFrame:
+    """``requests`` with ``violation``: the first of not_null, length, check and foreign_key that a request breaks, or NULL.
 
-    ``references`` pairs a column of the requests with the table that must hold its value.  The result is written.
+    Only the columns that the requests give are checked, their references against ``parents``.  A reference may be NULL
+    only if a delete of its parent would clear it.  The result is written.
     """
     tagged, missing = requests, F.lit(False)
-    for i, (column, parent) in enumerate(references):
-        known = parent.select(F.col(column).alias(f"_k{i}")).distinct()
-        tagged = tagged.join(known, F.col(column) == F.col(f"_k{i}"), "left")
-        missing = missing | F.col(f"_k{i}").isNull()
-    broken = [F.when(rule, F.lit(name)) for name, rule in {**rules, "foreign_key": missing}.items()]
-    return write_table(tagged.select(*requests.columns, F.coalesce(*broken).alias("violation")), path)
+    given = [r for r in table.references if r.parent in parents and set(r.columns) <= set(requests.columns)]
+    for i, r in enumerate(given):
+        known = parents[r.parent].select(*[F.col(k).alias(f"_k{i}_{j}") for j, k in enumerate(r.keys)]).distinct()
+        tagged = tagged.join(known, [F.col(c) == F.col(f"_k{i}_{j}") for j, c in enumerate(r.columns)], "left")
+        empty = F.lit(r.on_delete == CLEAR) & F.col(r.columns[0]).isNull()
+        missing = missing | (F.col(f"_k{i}_0").isNull() & ~empty)
+    broken = [F.when(rule, F.lit(name)) for name, column, rule in broken_rules(table) if column in requests.columns]
+    return write_table(tagged.select(*requests.columns, F.coalesce(*broken, F.when(missing, F.lit("foreign_key"))).alias("violation")), path)
+
+
+def insert_rows(requests: DataFrame, request_id: str, table: Table, tables: dict[str, DataFrame], target: str, now: Column) -> DataFrame:
+    """Insert ``requests`` into ``table`` by its declaration: new ids, defaults for omitted columns, and the declared checks.
+
+    ``tables`` holds the table itself and those it refers to.  Returns one row per request: ``request_id``, the columns of
+    its new row, and ``violation``, the rule that kept it out.  A request that breaks a rule harms no other; refused ones
+    are also written to ``target``, the new rows appended there.  A rerun with the same ``target`` inserts nothing twice.
+    """
+    (key,) = table.key
+    checked = check_requests(requests, table, tables, f"{target}/_checked_{table.name}")
+    refused = write_table(checked.where("violation IS NOT NULL"), f"{target}/{table.name}_refused")
+    values = {n: c for n, c in column_values(table, requests.columns, now).items() if n != key}
+    rows = append_numbered(checked.where("violation IS NULL"), request_id, key, tables[table.name], values, f"{target}/{table.name}_appended")
+    return rows.withColumn("violation", F.lit(None).cast("string")).unionByName(refused.select(request_id, "violation"), allowMissingColumns=True)

@@ -9,16 +9,16 @@ joined as Spark sees fit by their size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.functions.columns import code_points, money, norm_key, upper_rtrim
-from stellate.operators.changes import update_where
-from stellate.operators.inserts import append_numbered, check_requests
+from stellate.functions.columns import money, norm_key, upper_rtrim
+from stellate.operators.changes import update_from, update_where
+from stellate.operators.inserts import append_numbered, insert_rows
 from stellate.operators.rates import clean_rates, convert_by_code, converted, lookup_rates, rates_by_code
-from stellate.plans.common import DEFAULT_NOW, ts_lit
+from stellate.plans.common import DEFAULT_NOW, run_concurrently, ts_lit
 from stellate.sources.storage import output_dir, write_table
-from stellate.sources.tables import read_raw
+from stellate.sources.tables import DECLARED, read_raw
 
 # Receiving IBAN of the welcome transaction that every new account gets.
 WELCOME_IBAN = "BG00WELC00000000000001"
@@ -26,8 +26,6 @@ WELCOME_IBAN = "BG00WELC00000000000001"
 WELCOME_AMOUNT = "5.00"
 # Comparison form of the code of the home currency, in which statements are kept.
 HOME_CURRENCY = "bgn"
-# Most characters of a receiver's IBAN, trailing blanks aside.
-IBAN_LIMIT = 34
 
 
 def _currencies(spark: SparkSession, root: str) -> DataFrame:
@@ -185,16 +183,9 @@ def insert_transactions(spark: SparkSession, root: str, requests: DataFrame, now
     the ``violation``.  A rerun with the same ``out`` inserts nothing twice.
     """
     target = output_dir(spark, "insert_transactions", out)
-    rules = {"not_null": F.col("amount").isNull(), "length": code_points(F.rtrim("receiver_iban")) > IBAN_LIMIT}
-    checked = check_requests(requests, rules, [("account_id", read_raw(spark, root, "accounts")), ("currency_id", read_raw(spark, root, "currencies"))],
-                             f"{target}/_checked")
-    refused = write_table(checked.where(F.col("violation").isNotNull()), f"{target}/refused")
-    columns = {"account_id": F.col("account_id"), "receiver_iban": F.col("receiver_iban"), "amount": F.col("amount"),
-               "currency_id": F.col("currency_id"), "created_on": ts_lit(now), "state": F.lit(1).cast("smallint")}
-    rows = append_numbered(checked.where(F.col("violation").isNull()), "request_id", "transaction_id", read_raw(spark, root, "transactions"),
-                           columns, f"{target}/transactions_appended")
-    return rows.select("request_id", "transaction_id", "created_on", "state", F.lit(None).cast("string").alias("violation")).unionByName(
-        refused.select("request_id", "violation"), allowMissingColumns=True)
+    tables = {name: read_raw(spark, root, name) for name in ("transactions", "accounts", "currencies")}
+    rows = insert_rows(requests, "request_id", DECLARED["transactions"], tables, target, ts_lit(now))
+    return rows.select("request_id", "transaction_id", "created_on", "state", "violation")
 
 
 def deactivate_expired_cards(spark: SparkSession, root: str, now: str = DEFAULT_NOW, out: str | None = None) -> DataFrame:
@@ -269,59 +260,55 @@ def _with_sell(df: DataFrame, rates: DataFrame, currencies: DataFrame, currency:
     return looked.withColumn(out_col, sell).drop("_qbuy", "_qsell", "_qrate_found", "_hc", "_home")
 
 
-def post_transfers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Post every active transaction to account balances, converting through BGN.
-
-    Each transaction with state 1 and an amount debits its sender in the
-    sender's currency and credits the bank account whose IBAN equals the
-    receiver IBAN (upper case, trailing blanks removed) in that account's
-    currency, at ``amount × sell(source) / sell(target)`` of the day.  A side
-    lacking a rate is skipped, reported and counted.  The updated accounts are
-    written to a new table.
+def postings(spark: SparkSession, root: str) -> DataFrame:
+    """Debits and credits of every active transaction with an amount: (account_id, side, day, value) and what they came from.
+
+    A transaction debits its sender and credits the account whose IBAN equals the receiver's (upper case, trailing blanks
+    removed), each in the account's currency at ``amount x sell(source) / sell(target)`` of the day.  ``value`` is NULL
+    where a rate is missing.
     """
-    target = output_dir(spark, "post_transfers", out)
-    currencies = _currencies(spark, root)
-    rates = _rates(spark, root)
-    accounts = read_raw(spark, root, "accounts")
+    currencies, rates = _currencies(spark, root), _rates(spark, root)
     tx = (
         read_raw(spark, root, "transactions")
         .where((F.col("state") == 1) & F.col("amount").isNotNull())
-        .select("transaction_id", "account_id", "receiver_iban", "amount", "currency_id",
-                F.to_date("created_on").alias("_day"))
+        .select("transaction_id", "account_id", "receiver_iban", "amount", "currency_id", F.to_date("created_on").alias("_day"))
     )
-    acc = accounts.select("account_id", "iban", F.col("currency_id").alias("target_currency"))
-    debits = tx.join(acc.drop("iban"), "account_id", "inner").select(
-        "account_id", "transaction_id", F.lit("debit").alias("side"), "currency_id", "target_currency", "_day", "amount"
-    )
-    credits = (
-        tx.withColumn("_iban", upper_rtrim("receiver_iban")).drop("account_id")
-        .join(acc.withColumnRenamed("iban", "_iban"), "_iban", "inner")
-        .select("account_id", "transaction_id", F.lit("credit").alias("side"), "currency_id", "target_currency",
-                "_day", "amount")
-    )
-    sides = debits.unionByName(credits)
-    sides = _with_sell(sides, rates, currencies, "currency_id", "source_sell")
+    acc = read_raw(spark, root, "accounts").select("account_id", "iban", F.col("currency_id").alias("target_currency"))
+    shape = ["account_id", "transaction_id", "currency_id", "target_currency", "_day", "amount"]
+    debits = tx.join(acc.drop("iban"), "account_id").select(*shape, F.lit("debit").alias("side"))
+    credits = tx.withColumn("_iban", upper_rtrim("receiver_iban")).drop("account_id").join(acc.withColumnRenamed("iban", "_iban"), "_iban").select(
+        *shape, F.lit("credit").alias("side"))
+    sides = _with_sell(debits.unionByName(credits), rates, currencies, "currency_id", "source_sell")
     sides = _with_sell(sides, rates, currencies, "target_currency", "target_sell")
-    value = F.when(
-        F.col("source_sell").isNotNull() & F.col("target_sell").isNotNull(),
-        money(F.col("amount").cast("double") * F.col("source_sell") / F.col("target_sell")),
-    )
-    sides = write_table(sides.withColumn("value", value).drop("_day"), f"{target}/_sides")
-    write_table(sides.where(F.col("value").isNull()), f"{target}/skipped")
-    zero = F.lit(0).cast("decimal(29,4)")
-    per_account = sides.groupBy("account_id").agg(
-        F.sum(F.when(F.col("side") == "debit", F.col("value"))).alias("debits"),
-        F.sum(F.when(F.col("side") == "credit", F.col("value"))).alias("credits"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("skipped"),
-    )
-    posted = accounts.join(per_account, "account_id", "left").select(
-        *[F.col(c) for c in accounts.columns],
-        F.coalesce(F.col("debits").cast("decimal(29,4)"), zero).alias("debits"),
-        F.coalesce(F.col("credits").cast("decimal(29,4)"), zero).alias("credits"),
-        F.coalesce(F.col("skipped"), F.lit(0)).cast("long").alias("skipped"),
-    ).withColumn("new_balance", (F.col("balance") - F.col("debits") + F.col("credits")).cast("decimal(31,4)"))
-    posted = write_table(posted, f"{target}/_posted")
-    write_table(posted.select(*[F.col(c) for c in accounts.columns if c != "balance"],
-                              F.col("new_balance").cast("decimal(19,4)").alias("balance")).select(*accounts.columns),
+    # A missing rate is NULL and makes the value NULL.
+    value = money(F.col("amount").cast("double") * F.col("source_sell") / F.col("target_sell"))
+    return sides.withColumn("value", value).withColumnRenamed("_day", "day")
+
+
+def _total(side: str) -> Column:
+    """The sum of the values of one side, 0 without any."""
+    return F.coalesce(F.sum(F.when(F.col("side") == side, F.col("value"))), F.lit(0)).cast("decimal(29,4)")
+
+
+def post_transfers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Post all transactions to account balances (see :func:`postings`); a side without a rate is skipped, reported and counted.
+
+    The updated accounts are written to a new table.
+    """
+    target = output_dir(spark, "post_transfers", out)
+    sides, accounts = postings(spark, root), read_raw(spark, root, "accounts")
+    per_account = sides.groupBy("account_id").agg(_total("debit").alias("debits"), _total("credit").alias("credits"),
+                                                  F.count_if(F.col("value").isNull()).alias("skipped"))
+    posted = accounts.join(per_account, "account_id", "left").fillna(0, ["debits", "credits", "skipped"]).withColumn(
+        "new_balance", (F.col("balance") - F.col("debits") + F.col("credits")).cast("decimal(31,4)"))
+    results = ["debits", "credits", "skipped", "new_balance"]
+
+    def write(name: str) -> DataFrame:
+        if name == "skipped":
+            return write_table(sides.where(F.col("value").isNull()), f"{target}/skipped")
+        return write_table(posted.select("account_id", *results), f"{target}/_posted")
+
+    done = run_concurrently(write, ("skipped", "posted"))["posted"]
+    write_table(update_from(accounts, done.select("account_id", "new_balance").distinct(), ["account_id"], {"balance": "new_balance"}).select(*accounts.columns),
                 f"{target}/accounts")
-    return posted.select("account_id", "debits", "credits", "skipped", "new_balance")
+    return done

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.operators.changes import delete_keys, set_null_where, update_from, upsert
-from stellate.operators.inserts import append_numbered
+from stellate.operators.inserts import insert_rows
 from stellate.operators.latest import latest_per_key
 from stellate.plans.common import DEFAULT_NOW, ts_lit
 from stellate.plans.votes import (
@@ -30,7 +30,7 @@ from stellate.plans.votes import (
     valid_requests,
 )
 from stellate.sources.storage import output_dir, write_table
-from stellate.sources.tables import FORUM_TABLES, read_raw, read_tables
+from stellate.sources.tables import DECLARED, FORUM_TABLES, read_raw, read_tables
 
 # A post title holds at most this many characters (code points); longer titles are cut.
 TITLE_LIMIT = 255
@@ -127,17 +127,9 @@ def add_posts(spark: SparkSession, requests: DataFrame, members: DataFrame, comm
     flair, score 0 and ``now`` as creation time; they are appended to the posts
     table folder, once however often the job runs.
     """
-    known = requests.join(members.select("member_id"), "member_id", "left_semi").join(
-        communities.select("community_id"), "community_id", "left_semi"
-    )
-    write_table(requests.join(known.select("request_id"), "request_id", "left_anti"), f"{target}/rejected")
-    columns = {
-        "member_id": F.col("member_id"), "community_id": F.col("community_id"), "flair_id": F.lit(None).cast("long"),
-        "title": F.substring("title", 1, TITLE_LIMIT), "content": F.col("content"), "type": F.lit("text"),
-        "created_at": ts_lit(now), "score": F.lit(0),
-    }
-    rows = append_numbered(known, "request_id", "post_id", posts, columns, f"{target}/posts_appended")
-    return rows.select("request_id", "post_id", *columns)
+    wanted = requests.select("request_id", "member_id", "community_id", F.substring("title", 1, TITLE_LIMIT).alias("title"), "content", F.lit("text").alias("type"))
+    rows = insert_rows(wanted, "request_id", DECLARED["posts"], {"members": members, "communities": communities, "posts": posts}, target, ts_lit(now))
+    return rows.where("violation IS NULL").select("request_id", *posts.columns)
 
 
 def purge_old_posts(spark: SparkSession, root: str, cutoff: str = "2024-04-01 00:00:00", out: str | None = None) -> DataFrame:
@@ -340,3 +332,21 @@ def approx_distinct_voters_by_community(spark: SparkSession, root: str, rsd: flo
     current = current_post_votes(t["votes"], t["members"], t["posts"])
     with_comm = current.join(t["posts"].select("post_id", "community_id"), "post_id", "inner")
     return with_comm.groupBy("community_id").agg(F.approx_count_distinct("member_id", rsd).cast("double").alias("voters"))
+
+
+def refresh_karma(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each member's karma becomes the sum of the current votes on the member's posts and comments.
+
+    Votes are summed per post and comment before they meet the authors, so a busy post is one row there.
+    """
+    target = output_dir(spark, "refresh_karma", out)
+    t = _t(spark, root, "members", "posts", "comments", "votes")
+    authors = latest_per_key(t["comments"], ["post_id", "seq"], ["created_at", "content", "member_id"], payload=[])
+    on_posts = score_sums(members_post_votes(t["votes"], t["members"]), ["post_id"]).join(t["posts"].select("post_id", "member_id"), "post_id")
+    on_comments = score_sums(members_comment_votes(t["votes"], t["members"]), ["post_id", "seq"]).join(authors, ["post_id", "seq"])
+    earned = on_posts.select("member_id", "_sum").unionByName(on_comments.select("member_id", "_sum")).groupBy("member_id").agg(F.sum("_sum").alias("_sum"))
+    every = t["members"].select("member_id", F.col("karma").alias("_stored")).join(earned, "member_id", "left").select(
+        "member_id", F.coalesce("_sum", F.lit(0)).cast("int").alias("karma"), "_stored")
+    every = write_table(every.select("member_id", "karma", (~F.col("karma").eqNullSafe(F.col("_stored"))).alias("changed")), f"{target}/_karma")
+    write_table(update_from(t["members"], every.select("member_id", "karma").distinct(), ["member_id"], {"karma": "karma"}).select(*t["members"].columns), f"{target}/members")
+    return every

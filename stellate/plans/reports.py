@@ -13,6 +13,7 @@ from stellate.functions.columns import date_key
 from stellate.plans.forum import deduplicated_comments
 from stellate.plans.votes import current_comment_votes, current_post_votes
 from stellate.plans.warehouse import FACT_BUILDERS
+from stellate.sources.storage import output_dir, replace_table
 from stellate.sources.tables import FORUM_TABLES, read_tables
 
 
@@ -94,3 +95,20 @@ def report_activity_by_member(spark: SparkSession, root: str) -> DataFrame:
     return t["members"].select("member_id").join(counts, "member_id", "left").select(
         "member_id", *[F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("long").alias(n) for i, n in enumerate(names)]
     )
+
+
+def report_votes_subtotals(spark: SparkSession, root: str, table: str = "report_votes_subtotals", star: str | None = None, out: str | None = None) -> DataFrame:
+    """Post votes by year, month and community with all subtotals, kept as the catalog table ``table``.
+
+    A NULL month stands for the whole year, a NULL year for all time and a NULL community for all of them.  Votes are
+    summed per member first, so that the subtotals are made of few rows.  Each load replaces the table as a whole.
+    """
+    dims, fact = _facts(spark, root, "fact_post_vote", star)
+    year, month = F.floor(F.col("date_key") / 10000).cast("int"), F.floor(F.col("date_key") / 100 % 100).cast("int")
+    each = fact.groupBy(year.alias("year"), month.alias("month"), "sub_key", "user_key").agg(F.count(F.lit(1)).alias("n"), F.sum("vote_value").alias("net"))
+    named = each.join(dims["dim_sub"].select("sub_key", "community_id"), "sub_key")
+    times = (["year", "month"], ["year"], [])
+    levels = [[F.col(c) for c in (*time, *place)] for time in times for place in (["community_id"], [])]
+    totals = named.groupingSets(levels, "year", "month", "community_id").agg(
+        F.sum("n").alias("votes"), F.sum("net").alias("net_score"), F.countDistinct("user_key").alias("voters"))
+    return replace_table(totals, table, output_dir(spark, "report_votes_subtotals", out))

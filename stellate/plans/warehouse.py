@@ -13,7 +13,6 @@ counts) are combined map-side before they are shuffled.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from stellate.functions.columns import date_key
 from stellate.operators.identity import assign_dense_keys
 from stellate.operators.latest import latest_per_key
+from stellate.plans.common import run_concurrently
 from stellate.plans.forum import deduplicated_comments
 from stellate.plans.votes import COMMENT_KEY, ORDER, POST_KEY, comment_requests, post_requests, valid_value
 from stellate.sources.storage import output_dir, write_table
@@ -116,14 +116,6 @@ def build_dimensions(spark: SparkSession, t: dict[str, DataFrame], target: str,
     return run_concurrently(one, names)
 
 
-def run_concurrently(fn, names) -> dict:
-    """``{name: fn(name)}`` with each call in its own thread (each submits its own Spark jobs)."""
-    names = list(names)
-    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        results = list(pool.map(fn, names))
-    return dict(zip(names, results))
-
-
 def _enriched_posts(dims: dict[str, DataFrame], need_author: bool) -> DataFrame:
     """Posts with community key (community must exist), flair key (NULL if none) and, optionally, author key."""
     posts = dims["dim_post"].join(dims["dim_sub"].select("community_id", "sub_key"), "community_id", "inner").join(

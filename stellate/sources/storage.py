@@ -59,3 +59,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def replace_table(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Make ``df`` the whole content of the catalog table ``name``, which readers know under this name for good.
+
+    The rows are written to a new place below ``folder`` first, and only then is the table pointed there: a load that
+    fails leaves the previous content in use, and no reader sees a part of the new one.  Previous files are kept, for
+    readers that still use them; remove them when your retention allows.
+    """
+    spark, path = df.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    write_table(df, path)
+    place = path.replace("'", "\\'")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{place}'")
+        spark.catalog.refreshTable(name)
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{place}'")
+    return spark.table(name)
