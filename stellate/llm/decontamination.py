@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stellate.llm.tokens import BASE, mix, powers, runs, slices, words_of
+from stellate.llm.tokens import BASE, distinct, mix, powers, runs, slices, words_of
 from stellate.llm.workers import ship_package
 
 #: Words in the shortest tile, and the share of an item's words that must lie under tiles.
@@ -28,8 +28,11 @@ COVERAGE = 0.6
 BLOCK_BYTES = 8 << 20
 
 
-def common_runs(a: np.ndarray, b: np.ndarray, free_a: np.ndarray, free_b: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """Where runs of ``length`` free words of ``a`` and ``b`` are equal, by rolling hashes and a comparison of the words."""
+def common_runs(a: np.ndarray, b: np.ndarray, free_a: np.ndarray, free_b: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of ``length`` free words of ``a`` that are in ``b`` too, by rolling hashes: (place, first, end, places of b).
+
+    A run's places in ``b`` are those from ``first`` to ``end`` of the last array, which lists each place of ``b`` once.
+    """
     def rolled(codes: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         power = powers(BASE, len(codes) + 1)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * power[:-1], dtype=np.uint64)])
@@ -44,26 +47,38 @@ def common_runs(a: np.ndarray, b: np.ndarray, free_a: np.ndarray, free_b: np.nda
     hash_b = hash_b * np.uint64(pow(BASE, max(0, len(a) - len(b)), 1 << 64))
     order = np.argsort(hash_b, kind="stable")
     low, high = (np.searchsorted(hash_b[order], hash_a, side) for side in ("left", "right"))
-    return [(int(i), int(j)) for i, x, y in zip(at_a, low, high) if x < y for j in at_b[order[x:y]]
-            if np.array_equal(a[i:i + length], b[j:j + length])]
+    found = low < high
+    return at_a[found], low[found], high[found], at_b[order]
 
 
 def tile(item: np.ndarray, text: np.ndarray, least: int = LEAST_RUN) -> int:
     """How many words of ``item`` greedy tiles cover, the longest common free run first."""
     free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
     covered, longest = 0, min(len(item), len(text))
-    while found := common_runs(item, text, free_item, free_text, least) if longest >= least else []:
+    while longest >= least and len((found := common_runs(item, text, free_item, free_text, least))[0]):
         length = least
         while length < longest:  # a longer common run has all shorter ones in it, so the length is found by halving
             middle = (length + longest + 1) // 2
-            if matches := common_runs(item, text, free_item, free_text, middle):
-                length, found = middle, matches
+            runs_there = common_runs(item, text, free_item, free_text, middle)
+            if len(runs_there[0]):
+                length, found = middle, runs_there
             else:
                 longest = middle - 1
-        for i, j in found:
-            if free_item[i:i + length].all() and free_text[j:j + length].all():
-                free_item[i:i + length] = free_text[j:j + length] = False
+        # Each run takes the first place that is left, and a place once taken is never looked at again.  All runs have one
+        # length and were free before, so a run is free as long as both its ends are.
+        taken, before = {}, covered
+        for i, low, high in zip(*(x.tolist() for x in found[:3])):
+            if not (free_item[i] and free_item[i + length - 1]):
+                continue
+            at = taken.get(low, low)
+            while at < high and not (free_text[found[3][at]] and free_text[found[3][at] + length - 1]):
+                at += 1
+            taken[low] = at
+            if at < high and np.array_equal(item[i:i + length], text[found[3][at]:found[3][at] + length]):
+                free_item[i:i + length] = free_text[found[3][at]:found[3][at] + length] = False
                 covered += length
+        if covered == before:  # equal hashes of different runs
+            longest = length - 1
     return covered
 
 
@@ -82,7 +97,8 @@ def read_block(items: DataFrame, text: str, item_id: str) -> tuple:
         h, at = runs(np.concatenate(codes)[mine], row[mine], n)
         seeds.append(mix(h + np.uint64(n)))
         of.append(row[mine][at])
-    seeds, of = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (seeds, of))
+    # Each item has a seed once, however often it repeats it.
+    of, seeds = distinct(*(np.concatenate(x) if x else np.empty(0, t) for x, t in ((of, np.int64), (seeds, np.uint64))))
     order = np.argsort(seeds, kind="stable")
     return ids, codes, seeds[order], of[order]
 
@@ -115,10 +131,10 @@ def find_contaminated(df: DataFrame, benchmark: DataFrame, coverage: float = COV
                     pairs = set()
                     for n in lengths:
                         h, where = runs(t.code, t.row, n)
-                        h = mix(h + np.uint64(n))
+                        rows, h = distinct(t.row[where], mix(h + np.uint64(n)))
                         low = np.searchsorted(seeds, h)
                         hit = np.flatnonzero(seeds[np.minimum(low, len(seeds) - 1)] == h)
-                        for row, x, y in zip(t.row[where[hit]], low[hit], np.searchsorted(seeds, h[hit], "right")):
+                        for row, x, y in zip(rows[hit], low[hit], np.searchsorted(seeds, h[hit], "right")):
                             pairs.update((int(row), int(i)) for i in of[x:y])
                     found = []
                     for row, i in sorted(pairs):

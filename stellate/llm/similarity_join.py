@@ -4,7 +4,9 @@ Two sets with a Jaccard similarity of 0.75 differ in at most a quarter of the la
 are put in one order for all sets, the rarest first, the first quarter and one more of each set have a member in
 common: that prefix is all that has to be indexed.  Members that no other set has can't be shared and fill up most
 prefixes, so most documents need no index entry at all.  For members that a large share of all documents has, one in
-common says little; where they come into a prefix it is extended by one, and pairs of them are indexed instead.
+common says little; where they come into a prefix it is extended by one, and pairs of them are indexed instead.  The pairs
+of a long prefix would be many more than its members, so large sets index these singly, and sets within reach of both
+sizes do both and so meet either.
 
 Every set is compared with the smallest one it shares an entry with, the hub.  Two sets that share an entry share its
 hub, so what is left to compare lies around one hub.  Distances to the hub rule out most of that (the distance is a
@@ -28,6 +30,8 @@ RUN = 5
 PERCENT = 75
 #: Members that more than this share of all documents has are indexed in pairs.
 FREQUENT = 0.05
+#: Larger sets index single members even if they are frequent: their pairs would be too many.
+LARGE = 1000
 #: Most sets of either side of a block.
 BLOCK = 512
 
@@ -82,8 +86,11 @@ def index_sets(df: DataFrame, text: str, doc_id: str) -> DataFrame:
             use = rare[:need]
             if len(use) < need and size[i] > 1:
                 common = mine[order][len(rare):][:need - len(use) + 1]
-                a, b = np.triu_indices(len(common), 1)
-                use = np.concatenate([use, mix(common[a] * np.uint64(BASE) + common[b])])
+                if 100 * size[i] > PERCENT * LARGE:
+                    use = np.concatenate([use, common])
+                if PERCENT * size[i] <= 100 * LARGE:
+                    a, b = np.triu_indices(len(common), 1)
+                    use = np.concatenate([use, mix(common[a] * np.uint64(BASE) + common[b])])
             whole.append(int(mix(np.array([mix(mine).sum() + np.uint64(size[i])], np.uint64)).view(np.int64)[0]) if not alone[i] else None)
             shared.append(mine.view(np.int64)), entries.append(use.view(np.int64))
         return pa.table({"doc_id": docs.column("doc_id").cast(pa.int64()), "n": size, "whole": pa.array(whole, pa.int64()),

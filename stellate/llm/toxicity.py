@@ -87,9 +87,7 @@ class FactorizationMachine:
                     seen[f, touched] += slope ** 2
                     weights[touched] -= pace[touched] * slope / np.sqrt(seen[f, touched])
                 model.bias -= rate * error.mean()
-        # Terms that hardly matter are dropped, so that scoring looks at few of a text's terms.
-        strong = (np.abs(model.linear) > 0.02) | (np.abs(model.factors).max(0) > 0.05)
-        return cls(float(model.bias), np.where(strong, model.linear, 0).astype(np.float32), np.where(strong, model.factors, 0).astype(np.float32))
+        return cls(float(model.bias), model.linear.astype(np.float32), model.factors.astype(np.float32))
 
 
 def sample_labelled(df: DataFrame, labels: DataFrame, label: str, most: int, doc_id: str = "doc_id") -> DataFrame:

@@ -29,7 +29,9 @@ def corpus(spark, tmp_path_factory):
     texts |= {i: texts[i - 200] + " end" for i in COPIES}
     texts |= {i: f"{prose(rnd, 20)} {items[i - 300]} {prose(rnd, 20)}" for i in LEAKS}
     rows = [(i, t, rnd.choice(["en", None]), rnd.choice(["a", "b", None]), len(t), 7, "x", 0.5) for i, t in texts.items()]
-    odd = [(400, None), (401, ""), (402, " \n"), (None, prose(rnd)), (None, prose(rnd))]
+    spare = prose(rnd)
+    # Without an id: two clean texts, near copies of one of them and of a document with an id, and a leak.
+    odd = [(400, None), (401, ""), (402, " \n"), (None, spare), (None, prose(rnd)), (None, spare + " end"), (None, texts[7] + " end"), (None, f"{prose(rnd, 9)} {items[0]}")]
     rows += [(i, t, None, None, None, None, None, None) for i, t in odd] + [rows[5]]
     docs = spark.createDataFrame(rows, SCHEMA)
     docs.write.parquet(f"{root}/documents.parquet")
@@ -48,9 +50,9 @@ def test_each_stage_acts_on_what_it_is_for(spark, corpus):
     good = set(ids(corpus_pipeline.reject_low_quality(spark, docs, root)))
     assert good >= {*CLEAN, *COPIES, *LEAKS} and not good & set(POOR)
     single = ids(corpus_pipeline.drop_near_copies(spark, docs, root))
-    assert single == [*CLEAN, *POOR, *LEAKS, 400, 401, 402, None, None]
+    assert single == [*CLEAN, *POOR, *LEAKS, 400, 401, 402, None, None, None]
     pure = ids(corpus_pipeline.drop_benchmark_leaks(spark, docs, root))
-    assert pure == sorted(i for i in ids(docs) if i is not None and i not in LEAKS) + [None, None]
+    assert pure == sorted(i for i in ids(docs) if i is not None and i not in LEAKS) + [None] * 4
 
 
 def test_stages_keep_the_columns_and_accept_empty_tables(spark, corpus):

@@ -89,6 +89,36 @@ def test_rule_counts_match_plain_counts(spark):
         assert r.base_failed and not r.kept
 
 
+def test_limits_follow_the_group_and_its_size(spark):
+    """A text with some symbols passes where they are usual, and fails in prose; few documents lean on the others."""
+    rnd = random.Random(6)
+    say = lambda k: " ".join(rnd.choice(WORDS) + ("*" if i < k else "") for i in range(60))
+    rows = [(i, say(rnd.randint(2, 12) if i % 2 else 0), "en", "code" if i % 2 else "prose") for i in range(600)]
+    rows += [(1000, say(12), "en", "code"), (1001, say(12), "en", "prose"), (1002, say(0), "en", "prose"), (1003, say(0), None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumns({"word_length": F.lit("mine"), "_row": F.lit(5)})
+    got = {r.doc_id: r for r in apply_quality_rules(frame).collect()}
+    assert (got[1000].kept, got[1001].kept, got[1002].kept, got[1003].kept) == (True, False, True, True)
+    assert got[1001].failed_rules == ["symbol_share"] and got[1001].word_length == "mine" and got[1001]._row == 5
+    assert sum(not got[i].kept for i in range(600)) < 6
+
+
+def test_equal_texts_stay_together_beside_a_frequent_one(spark):
+    rows = [(i, "the same" if i % 3 == 0 else f"twin {i // 6}") for i in range(3000)]
+    got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string").withColumn("_range", F.lit(1)), shards=4)
+    assert got.where("text != 'the same'").groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
+    sizes = [r.b for r in got.groupBy("shard").agg(F.sum(F.octet_length("text") + 8).alias("b")).collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_long_near_copies_are_grouped(spark):
+    rnd = random.Random(9)
+    long = [rnd.choice(WORDS) + str(rnd.randrange(400)) for _ in range(40_000)]
+    near = lambda words, n: " ".join(w if rnd.random() > n / len(words) else "other" for w in words)
+    texts = [near(long, 100) for _ in range(3)] + [near(long[:n], 4) for n in (1200, 1150, 980, 900, 880) for _ in range(2)]
+    got = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()}
+    assert got == {0: 0, 1: 0, 2: 0} | {i: 3 for i in range(3, 13)}
+
+
 def test_similar_documents_match_all_pairs(docs, rows):
     sets = {}
     for i, text, *_ in rows:
@@ -137,6 +167,28 @@ def test_tiles_cover_reordered_passages(spark):
     assert tile(np.array([1, 1], np.uint64), np.array([1, 2, 1], np.uint64), 1) == 2
 
 
+def test_tiles_match_a_plain_search():
+    """The longest common free run first, by trying all places."""
+    rnd = random.Random(7)
+    for _ in range(150):
+        a, b = ([rnd.randrange(3) for _ in range(rnd.randint(1, 14))] for _ in range(2))
+        used_a, used_b, covered = set(), set(), 0
+        for n in range(min(len(a), len(b)), 1, -1):
+            for i in range(len(a) - n + 1):
+                for j in range(len(b) - n + 1):
+                    if a[i:i + n] == b[j:j + n] and not used_a & set(range(i, i + n)) and not used_b & set(range(j, j + n)):
+                        used_a |= set(range(i, i + n))
+                        used_b |= set(range(j, j + n))
+                        covered += n
+        assert tile(np.array(a, np.uint64) + np.uint64(9), np.array(b, np.uint64) + np.uint64(9), 2) == covered, (a, b)
+
+
+def test_texts_that_repeat_one_word_are_tiled_quickly(spark):
+    docs = spark.createDataFrame([(1, "very " * 50_000), (2, "very good " * 9)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "very " * 5_000)], "item_id long, text string")
+    assert [(r.doc_id, r.covered) for r in find_contaminated(docs, items).collect()] == [(1, 5_000)]
+
+
 def test_language_model_counts_exactly_and_prefers_seen_pairs(spark):
     texts = [(i, "a b a b c") for i in range(40)] + [(50, None), (60, "a b"), (61, "b b"), (62, "a d")]
     got = {r.doc_id: r for r in score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 60).collect()}
