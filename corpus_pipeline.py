@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.llm.columns import word_count
@@ -16,6 +16,12 @@ from stellate.sources.storage import output_dir, write_table
 from stellate.sources.tables import table_path
 
 
+def name_of(doc_id: str, text: str) -> Column:
+    """The id, or a number beyond all usual ids made of the text: equal texts without an id share it, and their fate."""
+    by_text = F.shiftrightunsigned(F.xxhash64(F.coalesce(text, F.lit(""))), 2) + F.lit(1 << 62)
+    return F.coalesce(F.col(doc_id).cast("long"), by_text)
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose labelled neighbours speak for them: those with a quality score of 0.3 or more."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
@@ -24,19 +30,17 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id.
-
-    Documents without an id can't be named by a group; they stay, equal ones once.
-    """
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
-    return kept.dropDuplicates(["doc_id", "text"])
+    """One document of each group of near copies: the one with the smallest id, one with an id if there is any."""
+    named = docs.select(F.struct(*docs.columns).alias("row"), name_of("doc_id", "text").alias("name"), "text")
+    first = similar_documents(named, doc_id="name").where("doc_id = component_id").select(F.col("doc_id").alias("name"))
+    return named.join(first, "name", "left_semi").dropDuplicates(["name", "text"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, whole or in pieces."""
-    leaks = find_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    named = docs.select(F.struct(*docs.columns).alias("row"), name_of("doc_id", "text").alias("name"), "text")
+    leaks = find_contaminated(named, spark.read.parquet(table_path(sf_dir, "benchmark")), doc_id="name")
+    return named.join(leaks.select(F.col("doc_id").alias("name")), "name", "left_anti").select("row.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
