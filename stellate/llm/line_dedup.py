@@ -5,6 +5,8 @@ both lose one).  All such variants of a line, its deletion neighbourhood, are ha
 key only the earliest line is kept, by an aggregate that Spark combines before the shuffle, so a line with any number
 of near copies never makes pairs.
 
+A hash can deceive, so the words of a near line and of the one it repeats are compared before it is reported.
+
 Most lines have no near copy.  One edit leaves the first or the second half of a line intact, so lines that share
 neither half with another line are set aside first, and variants are made of the rest alone.
 """
@@ -17,16 +19,14 @@ from pyspark.sql import functions as F
 from stellate.llm.columns import text_of, words
 from stellate.sources.storage import output_dir, write_table
 
-#: Shorter lines are only compared for equality: one word of a few is not a small change.
-LEAST_WORDS = 8
 #: Bits of the filter that keeps lines without a near copy from being moved.
 FILTER_BITS = 1 << 24
 #: More lines than any text has.
 LINES = 1 << 31
 
 
-def read_lines(df: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """(place, n, whole, h0 to h3, said) of every line with a word; h0 to h3 are null in lines under ``LEAST_WORDS``.
+def read_lines(df: DataFrame, text: str, doc_id: str, least_words: int) -> DataFrame:
+    """(place, n, whole, h0 to h3, said) of every line with a word; h0 to h3 are null in lines under ``least_words``.
 
     ``place`` is one number, ordered by document id and then line, because Spark takes the least of numbers in a hash
     table but has to sort all rows to take the least of structs.
@@ -42,7 +42,7 @@ def read_lines(df: DataFrame, text: str, doc_id: str) -> DataFrame:
         half = F.floor(n / 2).cast("int")
         halves += [F.xxhash64(F.lit(0), n, part(F.lit(1), half)), F.xxhash64(F.lit(1), n, part(F.col("n") - (n - half) + 1, n - half))]
     return lines.select("place", "n", F.xxhash64("said").alias("whole"),
-                        *[F.when(F.col("n") >= LEAST_WORDS, h).alias(f"h{i}") for i, h in enumerate(halves)], "said")
+                        *[F.when(F.col("n") >= least_words, h).alias(f"h{i}") for i, h in enumerate(halves)], "said")
 
 
 def line_at(place: str) -> tuple[Column, Column]:
@@ -64,16 +64,27 @@ def possibly_in(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     return found.where(F.getbit(byte, at % 8) == 1).drop("_bucket", "_bits")
 
 
-def near_duplicate_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def within_one_word(a: str, b: str) -> Column:
+    """Whether two word arrays are equal up to one word put in, left out or exchanged: what they share from both ends says so."""
+    def shared(x: Column, y: Column) -> Column:
+        at = F.array_position(F.zip_with(x, y, lambda p, q: F.coalesce(p == q, F.lit(False))), False)
+        return F.when(at > 0, at - 1).otherwise(F.size(x))
+
+    longer = F.greatest(F.size(a), F.size(b))
+    return (F.abs(F.size(a) - F.size(b)) <= 1) & (shared(F.col(a), F.col(b)) + shared(F.reverse(a), F.reverse(b)) >= longer - 1)
+
+
+def near_duplicate_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_id", least_words: int = 2) -> DataFrame:
     """(doc_id, line_no, first_doc_id, first_line_no, edits) for each line that an earlier one makes superfluous.
 
     Earlier means a smaller document id, then a smaller line number.  ``edits`` is 0 for an equal line (spacing aside)
-    and 1 for a near one.  Lines under eight words are reported if they equal an earlier one, and are never near
-    another.  Lines without a word don't count, nor do null texts; repeated rows of a document count once, and other
-    columns don't matter.  Document ids are whole numbers.
+    and 1 for a near one.  Lines under ``least_words`` are reported if they equal an earlier one, and are never near
+    another; by default that holds for single words, of which an edit leaves nothing.  Lines without a word don't count,
+    nor do null texts; repeated rows of a document count once, and other columns don't matter.  Document ids are whole
+    numbers; lines of documents without one are left out, since the result couldn't name them.
     """
     spark = df.sparkSession
-    texts = read_lines(df, text, doc_id)
+    texts = read_lines(df.where(F.col(doc_id).isNotNull()), text, doc_id, least_words)
     halves = [f"h{i}" for i in range(4)]
     lines = write_table(texts.select("place", "whole", *halves), output_dir(spark, "line_marks"))
     firsts = write_table(lines.groupBy("whole").agg(F.min("place").alias("first"), F.max("place").alias("last"), *[F.first(h).alias(h) for h in halves]),
@@ -84,7 +95,8 @@ def near_duplicate_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_i
 
     # Running sums of word hashes, from both ends, give the hash of a line without any one of its words.
     # An inner join: Spark would move a semi join ahead of the bitmaps, and with it the text of every line.
-    one = possibly_in(texts.where(F.col("n") >= LEAST_WORDS), live, "whole").join(live, ["whole", "place"]).dropDuplicates(["whole"]).withColumnRenamed("place", "first")
+    one = possibly_in(texts.where(F.col("n") >= least_words), live, "whole").join(live, ["whole", "place"]).dropDuplicates(["whole"])
+    one = write_table(one.select("whole", F.col("place").alias("first"), "said"), output_dir(spark, "line_words"))
     word = one.select("whole", "first", F.size("said").alias("n"), F.posexplode("said").alias("at", "word"))
     mask = F.lit((1 << 40) - 1)
     placed = lambda at, seed: F.xxhash64("word", at, F.lit(seed)).bitwiseAND(mask)
@@ -104,6 +116,8 @@ def near_duplicate_lines(df: DataFrame, text: str = "text", doc_id: str = "doc_i
     shorter = variants.where("at >= 0").join(earliest(variants.where("at < 0"), "key"), "key")
     near = exchanged.select("whole", "first", "near").unionByName(longer.select("whole", "first", "near")).unionByName(
         shorter.select("whole", "first", "near")).where("near < first").groupBy("whole").agg(F.min("near").alias("near"))
+    both = near.join(one.select("whole", "said"), "whole").join(one.select(F.col("first").alias("near"), F.col("said").alias("earlier")), "near")
+    near = both.where(within_one_word("said", "earlier")).select("whole", "near")
 
     repeated = lines.select("place", "whole").join(firsts.where("first < last").select("whole", "first"), "whole").where(
         "first < place").select("place", F.col("first").alias("by"), F.lit(None).cast("decimal(38,0)").alias("near"))

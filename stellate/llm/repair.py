@@ -144,8 +144,8 @@ def classify_turns(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     empty = lambda c: F.coalesce(c, F.lit("")).alias(c)
-    rows = assign_dense_keys(df.select("conv_id", "turn", empty("role"), empty("text")), ["conv_id", "turn", "role", "text"], "nth", start=0)
-    rows = write_table(rows.withColumn("said", F.sha2(F.concat("role", F.lit("\n"), "text"), 256)), output_dir(spark, "numbered_turns"))
+    rows = df.select("conv_id", "turn", empty("role"), empty("text")).withColumn("said", F.sha2(F.concat("role", F.lit("\n"), "text"), 256))
+    rows = write_table(assign_dense_keys(rows, ["conv_id", "turn", "role", "said"], "nth", start=0), output_dir(spark, "numbered_turns"))
     firsts = rows.groupBy(F.col("conv_id").alias("_conv"), F.col("said").alias("_said")).agg(F.min("nth").alias("_first"), F.max("nth").alias("_last"))
     again = firsts.where("_first < _last").drop("_last")
     marked = rows.join(again, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("said") == F.col("_said")), "left")
@@ -162,7 +162,7 @@ def repair_conversations(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     the first letters of their roles, the ``cost`` of the edits and their ``audit``: one letter each for keeping,
     re-labelling or deleting a turn and for inserting an empty one.  Of equally cheap edits the first by letter are taken.
 
-    Turns are ordered by number, NULL first, then by role and text.  Null roles and texts count as empty, repeated rows as
+    Turns are ordered by number, NULL first, then by role and a digest of the text.  Null roles and texts count as empty, repeated rows as
     repeated turns; rows without a conversation id form one conversation; other columns are left out.
     """
     spark = df.sparkSession

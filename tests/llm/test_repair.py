@@ -94,7 +94,7 @@ def test_repairs_are_the_cheapest_and_first_by_letter(spark):
         made[r.conv_id].append((r.role, r.text))
     digests = {r.conv_id: r.turns_sha256 for r in digest_turns(repaired).collect()}
     for r in report.collect():
-        turns = sorted(((t, role or "", text or "") for t, role, text in rows[r.conv_id]), key=lambda x: (x[0] is not None, x[0] or 0, x[1], x[2]))
+        turns = sorted(((t, role or "", text or "") for t, role, text in rows[r.conv_id]), key=lambda x: (x[0] is not None, x[0] or 0, x[1], sha256(f"{x[1]}\n{x[2]}".encode()).hexdigest()))
         wrong = faults([x[1:] for x in turns])
         cost, audit, want = cheapest([(role, text, f) for (_, role, text), f in zip(turns, wrong)])
         numbers = {t for t, *_ in turns if t is not None}

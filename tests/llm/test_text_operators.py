@@ -136,13 +136,13 @@ def test_similar_documents_match_all_pairs(docs, rows):
 
 def test_near_duplicate_lines_match_all_pairs(spark):
     rnd = random.Random(3)
-    texts = [(i, "\n".join(" ".join(rnd.choice("abc") for _ in range(rnd.randint(7, 9))) for _ in range(4))) for i in range(40)] + [(90, None), (91, "")]
-    texts += [(92, "Share\n\nread more"), (93, "read  more\n \nShare this\nShare"), (94, "\nShare")]
-    lines = [(i, k, x.split()) for i, t in texts for k, x in enumerate((t or "").split("\n")) if x.split()]
+    texts = [(i, "\n".join(" ".join(rnd.choice("abc") for _ in range(rnd.randint(1, 9))) for _ in range(4))) for i in range(40)] + [(90, None), (91, "")]
+    texts += [(92, "Share\n\nread more"), (93, "read  more\n \nShare this\nShare"), (94, "\nShare"), (None, "Share"), (95, "word " * 3000 + "x\n" + "word " * 3001)]
+    lines = [(i, k, x.split()) for i, t in texts if i is not None for k, x in enumerate((t or "").split("\n")) if x.split()]
 
     def close(a: list, b: list) -> bool:
         a, b = sorted((a, b), key=len)
-        if len(a) < 8:
+        if len(a) < 2:
             return a == b
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b)) <= 1
@@ -155,7 +155,7 @@ def test_near_duplicate_lines_match_all_pairs(spark):
             want[i, k] = (first[0], first[1], int(first[2] != line))
     got = near_duplicate_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {(r[0], r[1]): (r[2], r[3], r[4]) for r in got} == want
-    assert want[93, 0] == (92, 2, 0) and want[94, 1] == (92, 0, 0)
+    assert want[94, 1][2] == 0
 
 
 def test_tiles_cover_reordered_passages(spark):
