@@ -94,34 +94,26 @@ def broken_rules(table: Table) -> list[tuple[str, str, Column]]:
     return rules + [("check", f.name, ~F.expr(f.check)) for f in table.fields if f.check]
 
 
-def reference_name(reference: Reference) -> str:
-    return "|".join(reference.columns)
-
-
-def _key(columns: tuple[str, ...]) -> Column:
-    """The columns as one comparable value, NULL if one of them is."""
-    known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
-    return F.when(known, F.array(*[F.col(c).cast("string") for c in columns]))
-
-
 def check_table(df: DataFrame, table: Table, parents: dict[str, DataFrame], more: tuple[tuple[str, str, Column], ...] = ()) -> DataFrame:
     """Every (table_name, rule, column_name, row_key) that ``df`` breaks of the declaration, and of ``more`` row rules.
 
-    The rules of single rows and all references are tested in one scan: each row gives an entry for every rule it breaks
-    and one for every reference, named by its columns, and all references meet the parents' keys in one join.
+    The rules of single rows and all references are tested in one scan: the rows, cut to the columns that references need,
+    meet the keys of one parent after another, and only what is broken becomes rows of its own.
     """
-    entry = lambda rule, column, key: F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), key.alias("key"))
-    none = F.lit(None).cast("array<string>")
-    entries = [F.when(broken, entry(rule, column, none)) for rule, column, broken in [*broken_rules(table), *more]]
-    entries += [F.when(_key(r.columns).isNotNull(), entry("foreign_key", reference_name(r), _key(r.columns))) for r in table.references]
+    entry = lambda rule, column: F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
+    rules = [*broken_rules(table), *more]
+    needed = list(dict.fromkeys(c for r in table.references for c in r.columns))
+    rows = df.select(table.row_key().alias("_row_key"), *needed, *[F.coalesce(broken, F.lit(False)).alias(f"_b{i}") for i, (_, _, broken) in enumerate(rules)])
+    entries = [F.when(F.col(f"_b{i}"), entry(rule, column)) for i, (rule, column, _) in enumerate(rules)]
+    for i, r in enumerate(table.references):
+        keys = parents[r.parent].select(*[F.col(k).alias(f"_k{i}_{j}") for j, k in enumerate(r.keys)]).distinct()
+        rows = rows.join(keys, [F.col(c) == F.col(f"_k{i}_{j}") for j, c in enumerate(r.columns)], "left")
+        given = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in r.columns])
+        entries.append(F.when(given & F.col(f"_k{i}_0").isNull(), entry("foreign_key", "|".join(r.columns))))
     parts = []
     if entries:
-        found = df.select(table.row_key().alias("row_key"), F.explode(F.array_compact(F.array(*entries))).alias("e")).select("row_key", "e.*")
-        if table.references:
-            keys = [parents[r.parent].select(F.lit(reference_name(r)).alias("_of"), _key(r.keys).alias("_key")) for r in table.references]
-            known = reduce(DataFrame.unionByName, keys).distinct()
-            found = found.join(known, (F.col("column_name") == F.col("_of")) & (F.col("key") == F.col("_key")), "left_anti")
-        parts.append(found.select(F.lit(table.name).alias("table_name"), "rule", "column_name", "row_key").select(*VIOLATION_COLUMNS))
+        found = rows.select("_row_key", F.explode(F.array_compact(F.array(*entries))).alias("e"))
+        parts.append(found.select(F.lit(table.name).alias("table_name"), "e.rule", "e.column_name", F.col("_row_key").alias("row_key")).select(*VIOLATION_COLUMNS))
     for f in table.fields:
         if f.unique:
             parts.append(check_unique(df, table.name, f.name, table.row_key(), normalise=norm_key if f.unique == "folded" else None))
