@@ -2,8 +2,12 @@
 
 A join of every token with its count would shuffle every token, and a frequent one would swamp a task.  Here documents
 are packed into compressed blocks; each block asks once for each of its distinct n-grams, with its own count; the asks
-are dealt out by the n-gram's hash, summed, and answered in the order they were asked in.  An n-gram adds one number a
-block however frequent it is, the blocks' texts move once, and everything lies in shared storage in between.
+are dealt out by the n-gram's hash, summed, and answered in the order they were asked in.  The blocks' texts move once,
+and everything lies in shared storage in between.
+
+A block deals its n-grams to a limited number of parts.  If a corpus needs more parts, the asks of many blocks are merged
+within each part, and the merged ones are dealt further.  So the rows grow in line with the corpus, and an n-gram adds
+one number to a limited number of merged blocks however frequent it is.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ from stellate.sources.storage import output_dir, write_table
 #: Bytes of text in a block, and bytes of text whose n-grams are summed in one group.
 BLOCK_BYTES = 4 << 20
 PART_BYTES = 4 << 20
+#: Parts that one block is dealt to, as a power of two, and blocks of which the asks for one part are merged.
+DEAL_BITS = 10
+MERGED = 1 << DEAL_BITS
 
 
 def pack(df: DataFrame, text: str) -> DataFrame:
@@ -56,6 +63,61 @@ def from_bytes(data: pa.Scalar, dtype: type[np.generic]) -> np.ndarray:
     return np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1).T.copy().view(dtype).ravel()
 
 
+def _deal(block: int, codes: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
+    """A block's ascending codes and their counts, a row for each part; the first ``bits`` bits of a code name its part."""
+    part = (codes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(codes), np.int64)
+    parts, first = np.unique(part, return_index=True)
+    cut = lambda x: pa.array([to_bytes(y) for y in np.split(x, first[1:])][:len(parts)], pa.binary())
+    return pa.record_batch({"block": np.full(len(parts), block, np.int64), "part": parts, "codes": cut(codes), "counts": cut(counts)})
+
+
+def _sum(group: pa.Table, kind: type[np.integer]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes of some asks, their summed counts, and where each asked code stands among them."""
+    codes = np.concatenate([from_bytes(x, np.uint64) for x in group["codes"]])
+    counts = np.concatenate([from_bytes(x, kind) for x in group["counts"]])
+    order = np.argsort(codes)
+    codes = codes[order]
+    new = np.ones(len(codes), bool)
+    new[1:] = codes[1:] != codes[:-1]
+    place = np.empty(len(codes), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return codes[new], np.add.reduceat(counts[order].astype(np.int64), np.flatnonzero(new)), place
+
+
+def _answers(group: pa.Table, totals: np.ndarray, known: int) -> pa.Table:
+    """The totals of all asked codes, put one after another, as a row for each ask."""
+    ends = np.cumsum([len(x.as_buffer()) // 8 for x in group["codes"]])
+    return pa.table({"block": group["block"], "part": group["part"], "totals": pa.array([to_bytes(x) for x in np.split(totals, ends[:-1])], pa.binary()),
+                     "known": pa.array([known] + [0] * (len(ends) - 1), pa.int64())})
+
+
+def _totals(asked: DataFrame, blocks: int, dealt: int, bits: int, kind: type[np.integer]) -> DataFrame:
+    """(block, part, totals, known) for asks of ``blocks`` blocks a part, dealt by ``dealt`` of the ``bits`` bits that are needed."""
+    if dealt == bits:
+        def answer(group: pa.Table) -> pa.Table:
+            codes, sums, place = _sum(group, kind)
+            return _answers(group, sums[place], int(((codes & np.uint64(1) == 0) & (sums > 0)).sum()))
+
+        return asked.groupBy("part").applyInArrow(answer, "block long, part long, totals binary, known long")
+
+    groups, further = -(-blocks // MERGED), min(bits, dealt + DEAL_BITS)
+    merged = F.col("part") * groups + F.pmod(F.xxhash64("block"), F.lit(groups))
+    asked = write_table(asked.withColumn("merged", merged), output_dir(asked.sparkSession, "ngram_asks"))
+
+    def merge(group: pa.Table) -> pa.Table:
+        codes, sums, _ = _sum(group, kind)
+        return pa.Table.from_batches([_deal(group["merged"][0].as_py(), codes, sums, further)])
+
+    def pass_on(group: pa.Table, found: pa.Table) -> pa.Table:
+        order = np.argsort(found["part"].to_numpy())
+        totals = np.concatenate([from_bytes(found["totals"][int(i)], np.int64) for i in order])
+        return _answers(group, totals[_sum(group, kind)[2]], sum(found["known"].to_pylist()))
+
+    asks = asked.groupBy("merged").applyInArrow(merge, "block long, part long, codes binary, counts binary")
+    found = _totals(asks, groups, further, bits, np.int64)
+    return asked.groupBy("merged").cogroup(found.groupBy("block")).applyInArrow(pass_on, "block long, part long, totals binary, known long")
+
+
 def count_ngrams(blocks: DataFrame, ngrams: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """(block, part, totals, known): for each block the corpus counts of its n-grams.
 
@@ -63,38 +125,18 @@ def count_ngrams(blocks: DataFrame, ngrams: Callable[[pa.RecordBatch], tuple[np.
     put together by part, are in the same order.  ``known`` sums up, over all rows, to the number of distinct even
     codes with a count above 0.
     """
-    size = blocks.agg(F.sum("bytes")).first()[0] or 0
-    bits = int(size // PART_BYTES).bit_length()
+    size, n = blocks.agg(F.sum("bytes"), F.count("bytes")).first()
+    bits = int((size or 0) // PART_BYTES).bit_length()
+    dealt = min(bits, DEAL_BITS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, docs in zip(batch.column(0), batch.column(1)):
                 codes, counts = ngrams(unpack(docs))
-                # The first bits of a code name its part, so that parts are stretches of the sorted codes.
-                part = (codes >> np.uint64(64 - bits)).astype(np.int32) if bits else np.zeros(len(codes), np.int32)
-                parts, first = np.unique(part, return_index=True)
-                cut = lambda x: [to_bytes(y) for y in np.split(x, first[1:])]
-                if len(codes):
-                    yield pa.record_batch({"block": pa.array([block.as_py()] * len(parts), pa.int64()), "part": parts,
-                                           "codes": cut(codes), "counts": cut(counts.astype(np.uint32))})
-
-    def answer(group: pa.Table) -> pa.Table:
-        codes = np.concatenate([from_bytes(x, np.uint64) for x in group["codes"]])
-        counts = np.concatenate([from_bytes(x, np.uint32) for x in group["counts"]])
-        order = np.argsort(codes)
-        new = np.ones(len(codes), bool)
-        new[1:] = codes[order][1:] != codes[order][:-1]
-        sums = np.add.reduceat(counts[order].astype(np.int64), np.flatnonzero(new))
-        known = int(((codes[order][new] & np.uint64(1) == 0) & (sums > 0)).sum())
-        totals = np.empty(len(codes), np.int64)
-        totals[order] = sums[np.cumsum(new) - 1]
-        lengths = [len(x.as_buffer()) // 8 for x in group["codes"]]
-        return pa.table({"block": group["block"], "part": group["part"], "totals": pa.array([to_bytes(x) for x in np.split(totals, np.cumsum(lengths)[:-1])], pa.binary()),
-                         "known": pa.array([known] + [0] * (len(lengths) - 1), pa.int64())})
-
-    asked = blocks.select("block", "docs").mapInArrow(ask, "block long, part int, codes binary, counts binary")
-    answered = asked.groupBy("part").applyInArrow(answer, "block long, part int, totals binary, known long")
-    return write_table(answered, output_dir(blocks.sparkSession, "ngram_totals"))
+                yield _deal(block.as_py(), codes, counts.astype(np.uint32), dealt)
+
+    asked = blocks.select("block", "docs").mapInArrow(ask, "block long, part long, codes binary, counts binary")
+    return write_table(_totals(asked, n, dealt, bits, np.uint32), output_dir(blocks.sparkSession, "ngram_totals"))
 
 
 def with_totals(blocks: DataFrame, totals: DataFrame, work: Callable[[pa.RecordBatch, np.ndarray], pa.Table], schema: str) -> DataFrame:
