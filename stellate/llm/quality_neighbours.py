@@ -1,10 +1,10 @@
 """Classify text quality by the labels of the most similar labelled texts.
 
-What marks a bad text is how it is written: shouting, symbols strewn between words, words and passages repeated.  Its
-terms are therefore runs of three character classes, and words that were just used or used before.  Latent semantic
-analysis of the labelled sample turns weighted term counts into short vectors.  The labelled vectors are broadcast (at
-most ``SAMPLE`` of them), every text's cosine with each of them is computed exactly, a block of texts at a time, and
-its nearest neighbours vote with their similarity as the weight.
+What marks a bad text is what it says and how it is written: shouting, symbols strewn between words, words and passages
+repeated.  Its terms are therefore its words, hashed, beside runs of three character classes, and words that were just
+used or used before.  Latent semantic analysis of the labelled sample turns weighted term counts into short vectors.
+The labelled vectors are broadcast (at most ``SAMPLE`` of them), every text's cosine with each of them is computed
+exactly, a block of texts at a time, and its nearest neighbours vote with their similarity as the weight.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ BLOCK = 512
 _CLASS = np.zeros(256, np.int64)
 for _n, _bytes in enumerate([range(97, 123), range(65, 91), range(48, 58), b" \t", b"\n\r", b".,", b"!?", b"#*$%&|<>=_~^{}[]\\@/\"'()-+:;`", range(128, 256)]):
     _CLASS[list(_bytes)] = _n + 1
-TERMS = 1000 + 2
+#: Runs of three classes, the two shares of repeated words, and slots that words are hashed to.
+RUNS, WORD_SLOTS = 1000, 1024
+TERMS = RUNS + 2 + WORD_SLOTS
 
 
 def counts_of(column: pa.Array) -> np.ndarray:
@@ -42,16 +44,18 @@ def counts_of(column: pa.Array) -> np.ndarray:
     row = np.repeat(np.arange(n), np.diff(t.bounds))
     run = kind[:-2] * 100 + kind[1:-1] * 10 + kind[2:]
     inside = row[:-2] == row[2:]
-    out = np.bincount(row[:-2][inside] * TERMS + run[inside], minlength=n * TERMS).reshape(n, TERMS).astype(np.float32)
     words = np.maximum(np.bincount(t.row, minlength=n), 1)
+    slot = (t.code % np.uint64(WORD_SLOTS)).astype(np.int64)
     again = (t.code[1:] == t.code[:-1]) & (t.row[1:] == t.row[:-1])
     # Pairs of words that the text has used before: passages and lines said twice.
     pair = t.code[:-1] * np.uint64(3) + t.code[1:]
     within = t.row[1:] == t.row[:-1]
     fresh = np.bincount(distinct(t.row[1:][within], pair[within])[0], minlength=n)
-    out /= np.maximum(np.diff(t.bounds), 1)[:, None]
-    out[:, 1000] = np.bincount(t.row[1:][again], minlength=n) / words
-    out[:, 1001] = (np.bincount(t.row[1:][within], minlength=n) - fresh) / words
+    out = np.empty((n, TERMS), np.float32)
+    out[:, :RUNS] = np.bincount(row[:-2][inside] * RUNS + run[inside], minlength=n * RUNS).reshape(n, RUNS) / np.maximum(np.diff(t.bounds), 1)[:, None]
+    out[:, RUNS] = np.bincount(t.row[1:][again], minlength=n) / words
+    out[:, RUNS + 1] = (np.bincount(t.row[1:][within], minlength=n) - fresh) / words
+    out[:, RUNS + 2:] = np.bincount(t.row * WORD_SLOTS + slot, minlength=n * WORD_SLOTS).reshape(n, WORD_SLOTS) / words[:, None]
     return out
 
 

@@ -218,6 +218,17 @@ def test_classifiers_learn_and_score_empty_texts(spark):
     assert all(0 <= r.score <= 1 for r in score_toxicity(odd, model).collect())
 
 
+def test_quality_depends_on_words_as_well_as_on_style(spark):
+    """Good and poor texts here are spelt and laid out alike, with words of the same letters and lengths."""
+    rnd = random.Random(8)
+    made = ["".join(rnd.choice("aeioulnrst") for _ in range(6)) for _ in range(160)]
+    say = lambda own: " ".join(rnd.choice(own if rnd.random() < 0.4 else made[80:]) for _ in range(rnd.randint(30, 90)))
+    rows = [(i, say(made[:40] if i % 2 else made[40:80]), i % 2) for i in range(600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, good int")
+    got = score_quality(frame, fit_neighbours(frame.where("doc_id < 400").withColumn("_label", F.col("good")))).where("doc_id >= 400").collect()
+    assert np.mean([(r.score >= 0.5) == bool(r.good) for r in got]) > 0.95
+
+
 def test_chat_round_trip_learns_each_answer_once():
     marks = r"<|user|> <\|x </s>[INST] ok [/INST] [\\INST] <s>"
     assert chat.unescape(chat.escape(marks)) == marks
