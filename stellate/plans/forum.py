@@ -68,14 +68,14 @@ def refreshed_post_scores(posts: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def refresh_post_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Each touched post's score becomes the sum of its current votes; others keep the stored score."""
+    """Each touched post's score becomes the sum of its current votes; others keep the stored score.
+
+    The posts are written once, with the new scores and a column ``touched``.
+    """
     target = output_dir(spark, "refresh_post_scores", out)
     t = _t(spark, root, "votes", "members", "posts")
     scored = refreshed_post_scores(t["posts"], members_post_votes(t["votes"], t["members"]))
-    scores = write_table(scored.select("post_id", "score", "touched"), f"{target}/_scores")
-    changed = scores.where("touched").select("post_id", "score")
-    write_table(update_from(t["posts"], changed, ["post_id"], {"score": "score"}), f"{target}/posts")
-    return scores
+    return write_table(scored, f"{target}/posts").select("post_id", "score", "touched")
 
 
 def refreshed_comment_scores(comments: DataFrame, current: DataFrame) -> DataFrame:

@@ -117,6 +117,8 @@ def test_vote_upsert_keeps_last_valid_request(spark, vote_root, tmp_path):
 def test_refresh_scores_touched_only(spark, vote_root, tmp_path):
     rows = {r.post_id: (r.score, r.touched) for r in forum.refresh_post_scores(spark, vote_root, out=str(tmp_path)).collect()}
     assert rows == {10: (0, True), 11: (None, False)}
+    posts = spark.read.parquet(f"{tmp_path}/posts")
+    assert {r.post_id: r.score for r in posts.collect()} == {10: 0, 11: None} and {"title", "created_at", "touched"} <= set(posts.columns)
     comments = {(r.post_id, r.seq): (r.score, r.touched) for r in forum.refresh_comment_scores(spark, vote_root, out=str(tmp_path / "c")).collect()}
     assert comments == {(10, 1): (1, True)}
 
