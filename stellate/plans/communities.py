@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.operators.changes import delete_keys, set_null_where, update_from
+from stellate.operators.overlap import closest_groups
 from stellate.operators.sampling import sample_per_group
 from stellate.plans.votes import POST_KEY, post_requests, valid_value
 from stellate.sources.storage import output_dir, write_table
@@ -104,23 +105,12 @@ def post_score_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def related_communities(spark: SparkSession, root: str, k: int = 10, out: str | None = None) -> DataFrame:
-    """For every community the ``k`` others that share most of its subscribers, by the shared part of all their subscribers.
-
-    Pairs are made per member, from the communities that a member follows, and counted before they are moved.
-    """
+    """For every community the ``k`` others that share most of its subscribers, by the shared part of all their subscribers."""
     target = output_dir(spark, "related_communities", out)
     t = read_tables(spark, root, ["communities", "subscriptions", "members"])
     follows = t["subscriptions"].select("member_id", "community_id").distinct().join(t["members"].select("member_id"), "member_id", "left_semi").join(
         t["communities"].select("community_id"), "community_id", "left_semi")
-    follows = write_table(follows, f"{target}/_follows")
-    sizes = follows.groupBy("community_id").agg(F.count(F.lit(1)).alias("n"))
-    others = follows.withColumnRenamed("community_id", "related_id")
-    shared = follows.join(others, "member_id").where("community_id < related_id").groupBy("community_id", "related_id").agg(F.count(F.lit(1)).alias("shared"))
-    sized = shared.join(sizes, "community_id").join(sizes.select(F.col("community_id").alias("related_id"), F.col("n").alias("m")), "related_id")
-    pairs = write_table(sized.select("community_id", "related_id", "shared", (F.col("shared") / (F.col("n") + F.col("m") - F.col("shared"))).alias("similarity")), f"{target}/_pairs")
-    both = pairs.unionByName(pairs.select(F.col("related_id").alias("community_id"), F.col("community_id").alias("related_id"), "shared", "similarity"))
-    best = Window.partitionBy("community_id").orderBy(F.col("similarity").desc(), "related_id")
-    return both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("community_id", "rank", "related_id", "shared", "similarity")
+    return closest_groups(write_table(follows, f"{target}/_follows"), "member_id", "community_id", k, target)
 
 
 def sample_posts(spark: SparkSession, root: str, n: int = 20, seed: int = 0) -> DataFrame:

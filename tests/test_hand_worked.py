@@ -84,6 +84,16 @@ def test_communities_by_their_subscribers(spark, root):
     assert rows(forum.approx_distinct_voters_by_community(spark, root)) == [(1, 4.0)]
 
 
+def test_a_busy_subscriber_brings_no_row_for_each_pair_of_communities(spark, tmp_path):
+    day, n = dt.datetime(2025, 1, 1), 150
+    busy = write_export(spark, str(tmp_path), {
+        "members": [(1, "m", None, None, day, "active", 0)], "communities": [(c, f"c{c}", None, day, False, 0) for c in range(n)],
+        "subscriptions": [(1, c, day) for c in range(n)]})
+    found = communities.related_communities(spark, busy, k=2, out=f"{tmp_path}/out")
+    assert rows(found)[:3] == [(0, 1, 1, 1, 1.0), (0, 2, 2, 1, 1.0), (1, 1, 0, 1, 1.0)] and found.count() == 2 * n
+    assert sum(spark.read.parquet(str(p)).count() for p in (tmp_path / "out").iterdir()) <= 5 * n
+
+
 def test_samples_are_repeatable_whole_and_fair(spark):
     from stellate.operators.sampling import sample_per_group
     table = spark.range(70).selectExpr("id % 3 AS g", "id").where("g != 2 OR id = 2")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stellate.functions.columns import date_key, norm_key, parse_dotted_date
+from stellate.operators import overlap
 from stellate.operators.constraints import check_foreign_key, check_primary_key, check_unique
 from stellate.operators.identity import assign_dense_keys
 from stellate.operators.latest import latest_per_key
@@ -59,3 +62,18 @@ def test_dotted_date_parsing_and_date_key(spark):
     assert got == [dt.date(2024, 9, 2), None, None, None, None]
     key = spark.createDataFrame([(dt.datetime(2025, 1, 31, 23, 59),)], "t timestamp_ntz").select(date_key("t")).first()[0]
     assert key == 20250131
+
+
+@pytest.mark.parametrize(("block_pairs", "at_once"), [(1 << 25, 1 << 20), (40, 7)])
+def test_closest_groups_match_a_count_of_all_pairs(spark, monkeypatch, tmp_path, block_pairs, at_once):
+    for name, value in {"BLOCK_PAIRS": block_pairs, "AT_ONCE": at_once, "LEAST_BLOCKS": 3}.items():
+        monkeypatch.setattr(overlap, name, value)
+    rnd = random.Random(4)
+    groups = {g * 10: {m for m in range(40) if rnd.random() < g / 40} for g in range(25)}
+    follows = spark.createDataFrame([(m, g) for g, ms in groups.items() for m in ms], "m long, g long")
+    want = []
+    for a, x in groups.items():
+        near = sorted((-len(x & y) / len(x | y), b, len(x & y)) for b, y in groups.items() if a != b and x & y)
+        want += [(a, i + 1, b, both, -s) for i, (s, b, both) in enumerate(near[:4])]
+    assert sorted(map(tuple, overlap.closest_groups(follows, "m", "g", 4, str(tmp_path / "four")).collect())) == want
+    assert overlap.closest_groups(follows.limit(0), "m", "g", 4, str(tmp_path / "none")).count() == 0
