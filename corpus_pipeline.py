@@ -33,7 +33,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One document of each group of near copies: the one with the smallest id, one with an id if there is any."""
     named = docs.select(F.struct(*docs.columns).alias("row"), name_of("doc_id", "text").alias("name"), "text")
     first = similar_documents(named, doc_id="name").where("doc_id = component_id").select(F.col("doc_id").alias("name"))
-    return named.join(first, "name", "left_semi").dropDuplicates(["name", "text"]).select("row.*")
+    # The text is in the row; a digest tells copies apart, so that the join moves each text once.
+    rows = named.select("row", "name", F.sha2("text", 256).alias("digest"))
+    return rows.join(first, "name", "left_semi").dropDuplicates(["name", "digest"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

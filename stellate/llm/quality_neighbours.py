@@ -59,6 +59,10 @@ def counts_of(column: pa.Array) -> np.ndarray:
     return out
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
 @dataclass
 class LabelledVectors:
     """The weights of the terms, their latent directions, and the labelled texts' unit vectors and labels."""
@@ -69,8 +73,7 @@ class LabelledVectors:
     labels: np.ndarray
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
-        latent = (np.sqrt(counts) * self.weight) @ self.directions
-        return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        return unit((np.sqrt(counts) * self.weight) @ self.directions)
 
     def vote(self, counts: np.ndarray) -> np.ndarray:
         """The similarity-weighted share of label 1 among the nearest labelled texts."""
@@ -86,23 +89,39 @@ class LabelledVectors:
 
 
 def fit_neighbours(labelled: DataFrame, text: str = "text") -> LabelledVectors:
-    """Latent directions and vectors of the texts with ``_label``; without rows every text is undecided (0.5)."""
+    """Latent directions and vectors of the texts with ``_label``; without rows every text is undecided (0.5).
+
+    The term counts are many times larger than the model, so a task fits it, and only the model comes to the driver.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for at, part in slices(b.column(0)):
                 yield pa.record_batch({"counts": [x.astype(np.float16).tobytes() for x in counts_of(part) * 1000],
                                        "label": b.column(1).slice(at, len(part)).cast(pa.int32())})
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (found := [b for b in batches if b.num_rows]):
+            return
+        found = pa.Table.from_batches(found)
+        terms = np.empty((len(found), TERMS), np.float32)
+        for i, counts in enumerate(found["counts"]):
+            terms[i] = np.frombuffer(counts.as_buffer(), np.float16)
+        terms /= 1000
+        weight = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))).astype(np.float32) + 1
+        np.sqrt(terms, out=terms)
+        terms *= weight
+        _, directions = np.linalg.eigh(terms.T @ terms)
+        directions = directions[:, ::-1][:, :DIMENSIONS].astype(np.float32)
+        model = [weight, directions, unit(terms @ directions), found["label"].to_numpy().astype(np.float32)]
+        yield pa.record_batch([pa.array([x.tobytes()]) for x in model], ["weight", "directions", "vectors", "labels"])
+
     ship_package(labelled.sparkSession)
-    found = labelled.select(text, F.col("_label").cast("int")).mapInArrow(rows, "counts binary, label int").toArrow()
-    counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.float16).reshape(-1, TERMS).astype(np.float32) / 1000
-    held = (counts > 0).sum(0)
-    weight = np.log((1 + len(counts)) / (1 + held)).astype(np.float32) + 1
-    terms = np.sqrt(counts) * weight
-    _, directions = np.linalg.eigh(terms.T @ terms)
-    model = LabelledVectors(weight, directions[:, ::-1][:, :DIMENSIONS].astype(np.float32), None, found["label"].to_numpy().astype(np.float32))
-    model.vectors = model.embed(counts)
-    return model
+    counted = labelled.select(text, F.col("_label").cast("int")).mapInArrow(rows, "counts binary, label int")
+    # Sums of floats depend on their order, so the rows keep theirs.
+    ordered = counted.withColumn("at", F.monotonically_increasing_id()).repartition(1).sortWithinPartitions("at").drop("at")
+    model = ordered.mapInArrow(fit, "weight binary, directions binary, vectors binary, labels binary").first() or [b""] * 4
+    weight, directions, vectors, labels = (np.frombuffer(x, np.float32) for x in model)
+    return LabelledVectors(weight, directions.reshape(-1, DIMENSIONS), vectors.reshape(-1, DIMENSIONS), labels)
 
 
 def score_quality(df: DataFrame, model: LabelledVectors, text: str = "text", score: str = "score") -> DataFrame:

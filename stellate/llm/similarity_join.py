@@ -15,6 +15,8 @@ metric), and sets that are already linked need no comparison.  The rest is compa
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,10 @@ FREQUENT = 0.05
 LARGE = 1000
 #: Most sets of either side of a block.
 BLOCK = 512
+#: Bits of a member's hash that the corpus is asked for, the others being 0, which takes half the room.  Members that
+#: share these bits are counted together: one may seem to be shared or frequent that isn't, which costs a little work
+#: and hides nothing.
+ASKED_BITS = 40
 
 
 def sets_of(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -50,8 +56,12 @@ def sets_of(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return distinct(np.concatenate(rows), np.concatenate(codes))
 
 
-def _ask(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.sort(sets_of(docs)[1])
+def _rounded(codes: np.ndarray, bits: int) -> np.ndarray:
+    return codes >> np.uint64(64 - bits) << np.uint64(64 - bits)
+
+
+def _ask(docs: pa.RecordBatch, bits: int = ASKED_BITS) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.sort(_rounded(sets_of(docs)[1], bits))
     first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.empty(0, np.int64)
     return codes[first], np.diff(np.append(first, len(codes)))
 
@@ -62,11 +72,13 @@ def index_sets(df: DataFrame, text: str, doc_id: str) -> DataFrame:
     ``shared`` is null where the prefix shows that nothing can be similar.
     """
     blocks = pack(df.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")), "text")
+    bits = ASKED_BITS
     frequent = max(2.0, FREQUENT * (blocks.agg(F.sum("n_docs")).first()[0] or 0))
 
     def index(docs: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
         row, code = sets_of(docs)
-        held = totals[np.searchsorted(_ask(docs)[0], code)]
+        asked = _rounded(code, bits)
+        held = totals[np.searchsorted(np.unique(asked), asked)]
         size = np.bincount(row, minlength=docs.num_rows)
         spare = size - -(-PERCENT * size // 100)
         alone = np.bincount(row, held == 1, docs.num_rows).astype(np.int64)
@@ -96,7 +108,7 @@ def index_sets(df: DataFrame, text: str, doc_id: str) -> DataFrame:
         return pa.table({"doc_id": docs.column("doc_id").cast(pa.int64()), "n": size, "whole": pa.array(whole, pa.int64()),
                          "shared": pa.array(shared, pa.list_(pa.int64())), "entries": pa.array(entries, pa.list_(pa.int64()))})
 
-    found = with_totals(blocks, count_ngrams(blocks, _ask), index, "doc_id long, n long, whole long, shared array<long>, entries array<long>")
+    found = with_totals(blocks, count_ngrams(blocks, partial(_ask, bits=bits)), index, "doc_id long, n long, whole long, shared array<long>, entries array<long>")
     # A set with members of its own has no equal; its document stands for it.
     return write_table(found.withColumn("whole", F.coalesce("whole", F.xxhash64("doc_id", "n", "shared", F.lit("alone")))), output_dir(df.sparkSession, "word_run_sets"))
 

@@ -7,14 +7,16 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stellate.llm import chat
+from stellate.llm import chat, similarity_join
 from stellate.llm.columns import word_count
+from stellate.llm.corpus_counts import to_bytes
 from stellate.llm.decontamination import find_contaminated, tile
 from stellate.llm.language_model import score_texts
 from stellate.llm.line_dedup import near_duplicate_lines
@@ -255,3 +257,33 @@ def test_words_hash_alike_wherever_they_stand():
     t = words_of(pa.array(["the cat", None, " THE\tcat\n", "é the"]))
     said = [bytes(t.data[a:b]).decode().lower() for a, b in zip(t.start, t.end)]
     assert len(set(zip(said, t.code.tolist()))) == len(set(said)) == 3
+
+
+def test_fitting_the_quality_classifier_leaves_the_sample_to_tasks(spark):
+    rnd = random.Random(5)
+    texts = [(" ".join(rnd.choice(["one", "Two", "3", "four!"]) for _ in range(20)), i % 2) for i in range(1500)]
+    frame = spark.createDataFrame(texts, "text string, _label int").repartition(3)
+    tracemalloc.start()
+    model = fit_neighbours(frame)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.labels) == 1500 and most < 8e6  # the counts of all terms are 12 MB as single floats
+
+
+def test_rounded_hashes_hide_no_similar_document(spark, monkeypatch):
+    """With few bits most runs seem to be shared, and the groups stay what they are."""
+    rnd = random.Random(6)
+    base = [[f"w{rnd.randrange(500)}" for _ in range(60)] for _ in range(12)]
+    texts = [" ".join(b + ["end"] * i) for b in base for i in range(3)] + ["a b", "a b", ""]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    want = {i: i // 3 * 3 if i < 36 else min(i, 36) if i < 38 else i for i in range(len(texts))}
+    for bits in (40, 7):
+        monkeypatch.setattr(similarity_join, "ASKED_BITS", bits)
+        assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == want
+
+
+def test_runs_are_asked_for_in_little_room():
+    rnd = random.Random(7)
+    docs = pa.record_batch({"text": [" ".join(str(rnd.random()) for _ in range(20_000))]})
+    codes, _ = similarity_join._ask(docs)
+    assert len(codes) > 19_900 and len(pa.compress(to_bytes(codes), "lz4")) < 5 * len(codes)
